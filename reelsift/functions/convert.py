@@ -33,6 +33,25 @@ def strict_cast(c: Column, data_type: str, name: str, guard: Column | None = Non
     return F.when(guard, checked)
 
 
+def conversion_check(checks: dict[str, tuple[Column, str]], guard: Column | None = None) -> Column:
+    """A condition that is true on every row, or fails the job on the first text that does not convert.
+
+    ``checks`` maps a column name to ``(text column, target type)``; NULL text
+    fails too.  Used as a row filter, the check survives column pruning, so the
+    job fails whether or not the checked columns are selected later.  ``guard``
+    limits the check to rows that are really kept, whatever order the
+    optimizer gives the conditions.
+    """
+    out = F.lit(True)
+    for name, (c, data_type) in reversed(list(checks.items())):
+        bad = c.try_cast(data_type).isNull()
+        if guard is not None:
+            bad = guard & bad
+        out = F.when(bad, F.raise_error(F.concat(F.lit(f"column {name}: not a {data_type}: "),
+                                                 F.coalesce(c, F.lit("NULL"))))).otherwise(out)
+    return out
+
+
 def parse_iso_date(c: Column) -> Column:
     """A date written ``YYYY-MM-DD``; NULL for NULL, other layouts or impossible days."""
     return F.try_to_date(c, "yyyy-MM-dd")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.convert import flag_to_boolean, parse_iso_date, strict_cast
+from reelsift.functions.convert import conversion_check, flag_to_boolean, parse_iso_date
 
 # Catalog rows flagged with exactly this text are kept; adult films, null flags
 # and corrupt rows whose fields slid into the wrong columns all fall away.
@@ -16,19 +16,22 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     """Typed, non-adult catalog rows; repeated rows and repeated ids stay.
 
     ``id`` and ``budget`` must be whole numbers and ``popularity`` a number on
-    every kept row, or the job fails.  Each check is guarded by the same
-    condition as the row filter, so no optimizer reordering can apply it to a
-    corrupt row that the filter removes.
+    every kept row, or the job fails.  The check is a row filter (so selecting
+    other columns cannot prune it away) guarded by the same condition as the
+    keep filter (so no reordering can apply it to a corrupt row the filter
+    removes).
     """
     kept = F.col("adult") == F.lit(KEEP_ADULT_TEXT)
     c = F.col
-    return raw.filter(kept).select(
-        strict_cast(c("id"), "bigint", "id", kept).alias("id"),
+    check = conversion_check({"id": (c("id"), "bigint"), "budget": (c("budget"), "bigint"),
+                              "popularity": (c("popularity"), "double")}, guard=kept)
+    return raw.filter(kept).filter(check).select(
+        c("id").try_cast("bigint").alias("id"),
         c("belongs_to_collection"),
-        strict_cast(c("budget"), "bigint", "budget", kept).alias("budget"),
+        c("budget").try_cast("bigint").alias("budget"),
         c("genres"), c("homepage"), c("imdb_id"), c("original_language"), c("original_title"),
         c("overview"),
-        strict_cast(c("popularity"), "double", "popularity", kept).alias("popularity"),
+        c("popularity").try_cast("double").alias("popularity"),
         c("poster_path"), c("production_companies"), c("production_countries"),
         parse_iso_date(c("release_date")).alias("release_date"),
         c("revenue").try_cast("double").alias("revenue"),
