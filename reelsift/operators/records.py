@@ -17,8 +17,14 @@ from reelsift.functions.json_values import json_type, json_value_text, parse_obj
 
 
 def parse_records(df: DataFrame, text_col: str = "record", into: str = "rec") -> DataFrame:
-    """Add ``into`` (the parsed JSON object) and ``valid`` (whether the text is one JSON object)."""
-    return (df.withColumn(into, parse_object(F.col(text_col)))
+    """Add ``into`` (the parsed JSON object) and ``valid`` (whether the text is one JSON object).
+
+    The parse is wrapped in a one-element ``explode``: the optimizer pushes
+    filters through plain projections by copying the aliased expression into
+    the filter, which would re-parse the JSON once per key test.  Filters on a
+    generator's output stay above it, so each record is parsed exactly once.
+    """
+    return (df.select("*", F.explode(F.array(parse_object(F.col(text_col)))).alias(into))
               .withColumn("valid", F.col(into).isNotNull()))
 
 
@@ -83,7 +89,11 @@ def merge_synonym_keys(df: DataFrame, rules: dict[str, Sequence[str]], rec: str
     present source holding JSON null wins as null.  The merged record has no
     source keys left, only the canonical ones.
     """
-    m = F.col(rec)
+    return df.withColumn(rec, merged_record(F.col(rec), rules))
+
+
+def merged_record(m: Column, rules: dict[str, Sequence[str]]) -> Column:
+    """The record expression of ``merge_synonym_keys``, for reuse across frames."""
     all_sources = sorted({k for canon, srcs in rules.items() for k in [*srcs, canon]})
     entries = []
     for canon, srcs in rules.items():
@@ -92,7 +102,7 @@ def merge_synonym_keys(df: DataFrame, rules: dict[str, Sequence[str]], rec: str
         entries.append(F.when(present, F.struct(F.lit(canon).alias("key"), value.alias("value"))))
     merged = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
     rest = F.map_filter(m, lambda k, v: ~_in_keys(k, all_sources))
-    return df.withColumn(rec, F.map_concat(rest, merged))
+    return F.map_concat(rest, merged)
 
 
 def explode_record(df: DataFrame, rec: str = "rec", keep: Sequence[str] = ()) -> DataFrame:

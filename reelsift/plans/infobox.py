@@ -8,16 +8,18 @@ their keys have final names, so clashing spellings (``Release Date`` and
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.dates import release_date_value
-from reelsift.functions.durations import running_time_value
+from reelsift.functions.dates import extract_date_text, parse_mixed_date
+from reelsift.functions.durations import duration_minutes, extract_duration_parts
 from reelsift.functions.json_values import flatten_text, json_string, to_text_list
-from reelsift.functions.money import money_value
+from reelsift.functions.money import collapse_money_range, extract_money, parse_money, strip_citations
 from reelsift.functions.text import extract_id
 from reelsift.operators.cleaning import dedupe_keep_first
-from reelsift.operators.records import filter_by_keys, fold_keys, folded_keys, merge_synonym_keys, parse_records
+from reelsift.operators.records import filter_by_keys, fold_keys, folded_keys, merged_record, parse_records
 from reelsift.plans import film_config as cfg
 from reelsift.session import apply_required_conf
 
@@ -54,9 +56,14 @@ def with_imdb_id(df: DataFrame) -> DataFrame:
     return df.withColumn("imdb_id", imdb_id_of(F.col("rec")))
 
 
+@functools.cache
+def _canonical_rec() -> Column:
+    return merged_record(F.col("rec"), cfg.SYNONYMS)
+
+
 def canonical_records(df: DataFrame) -> DataFrame:
     """Records with synonym keys merged onto their canonical keys."""
-    return merge_synonym_keys(df, cfg.SYNONYMS, "rec")
+    return df.withColumn("rec", _canonical_rec())
 
 
 def first_per_film(films: DataFrame) -> DataFrame:
@@ -75,27 +82,55 @@ def field_text(rec: Column, key: str) -> Column:
     return flatten_text(F.try_element_at(rec, F.lit(key)))
 
 
-def field_values(deduped: DataFrame, key: str, value_fn) -> DataFrame:
-    """``(ordinal, text, value)`` for records whose ``key`` is present and not JSON null."""
-    text = field_text(F.col("rec"), key)
-    return (deduped.select("ordinal", text.alias("text")).filter(F.col("text").isNotNull())
-                   .select("ordinal", "text", value_fn(F.col("text")).alias("value")))
+# Each free-text field is parsed in three projections -- text, extracted token,
+# value -- so every expression reads a plain column.  Nesting them would
+# repeat the whole extraction inside every use of the token and blow up the
+# generated code; the optimizer keeps such projections apart.
+def _money_token(strip_footnotes: bool):
+    def token(text: Column) -> Column:
+        t = collapse_money_range(text)
+        return extract_money(strip_citations(t) if strip_footnotes else t)
+    return token
+
+
+PARSERS = {
+    "box_office": (cfg.BOX_OFFICE_KEY, _money_token(False), parse_money),
+    "budget": (cfg.BUDGET_KEY, _money_token(True), parse_money),
+    "release_date": (cfg.RELEASE_DATE_KEY, extract_date_text, parse_mixed_date),
+    "running_time": (cfg.RUNNING_TIME_KEY, extract_duration_parts, duration_minutes),
+}
+
+
+def field_values(deduped: DataFrame, field: str) -> DataFrame:
+    """``(ordinal, text, value)`` for records whose field is present and not JSON null."""
+    key, token_fn, value_fn = PARSERS[field]
+    texts = (deduped.select("ordinal", field_text(F.col("rec"), key).alias("text"))
+                    .filter(F.col("text").isNotNull()))
+    tokens = texts.select("ordinal", "text", token_fn(F.col("text")).alias("token"))
+    return tokens.select("ordinal", "text", value_fn(F.col("token")).alias("value"))
+
+
+def field_texts(deduped: DataFrame, field: str) -> DataFrame:
+    """``(ordinal, text)`` for records whose field is present and not JSON null."""
+    key = PARSERS[field][0]
+    return (deduped.select("ordinal", field_text(F.col("rec"), key).alias("text"))
+                   .filter(F.col("text").isNotNull()))
 
 
 def box_office_values(deduped: DataFrame) -> DataFrame:
-    return field_values(deduped, cfg.BOX_OFFICE_KEY, lambda t: money_value(t, strip_footnotes=False))
+    return field_values(deduped, "box_office")
 
 
 def budget_values(deduped: DataFrame) -> DataFrame:
-    return field_values(deduped, cfg.BUDGET_KEY, lambda t: money_value(t, strip_footnotes=True))
+    return field_values(deduped, "budget")
 
 
 def release_date_values(deduped: DataFrame) -> DataFrame:
-    return field_values(deduped, cfg.RELEASE_DATE_KEY, release_date_value)
+    return field_values(deduped, "release_date")
 
 
 def running_time_values(deduped: DataFrame) -> DataFrame:
-    return field_values(deduped, cfg.RUNNING_TIME_KEY, running_time_value)
+    return field_values(deduped, "running_time")
 
 
 def alt_titles_of(rec: Column) -> Column:
@@ -103,32 +138,44 @@ def alt_titles_of(rec: Column) -> Column:
     return folded_keys(rec, cfg.ALT_TITLE_KEYS)
 
 
+SCALAR_FIELDS = {"url": "url", "imdb_link": "imdb_link", "title": "title"}
+
+
 def clean_infoboxes(raw: DataFrame) -> DataFrame:
     """One typed row per scraped film.
 
     Film records are deduplicated by ``imdb_id`` (first in input order), their
     keys merged, list fields turned into ``array<string>``, alternate titles
     folded into one map, and money, dates and running times parsed.  All the
-    field work is per row after the one dedupe shuffle.
+    field work is per row after the one dedupe shuffle, staged as: pull each
+    raw value out of the record once, extract tokens, convert them.
     """
-    rec = F.col("rec")
+    picked_cols, token_cols, value_cols = _clean_columns()
+    picked = deduped_films(raw).select(*picked_cols)
+    tokens = picked.select(*token_cols)
+    return tokens.select(*value_cols)
 
-    def text_of(key: str) -> Column:
-        return field_text(rec, key)
 
-    lists = [to_text_list(F.try_element_at(rec, F.lit(key))).alias(name) for name, key in cfg.LIST_COLUMNS.items()]
-    return deduped_films(raw).select(
+@functools.cache
+def _clean_columns() -> tuple[list, list, list]:
+    """The three projections of ``clean_infoboxes``, built once per process and reused."""
+    rec = F.col("rec")
+    picked = [
+        "ordinal", "imdb_id",
+        *[F.try_element_at(rec, F.lit(k)).alias(f"_v_{n}") for n, k in SCALAR_FIELDS.items()],
+        *[F.try_element_at(rec, F.lit(k)).alias(f"_v_{n}") for n, k in cfg.LIST_COLUMNS.items()],
+        *[field_text(rec, key).alias(f"_t_{n}") for n, (key, _t, _v) in PARSERS.items()],
+        alt_titles_of(rec).alias("alt_titles")]
+    tokens = [
         "ordinal", "imdb_id",
-        json_string(F.try_element_at(rec, F.lit("url"))).alias("url"),
-        json_string(F.try_element_at(rec, F.lit("imdb_link"))).alias("imdb_link"),
-        json_string(F.try_element_at(rec, F.lit("title"))).alias("title"),
-        *lists,
-        alt_titles_of(rec).alias("alt_titles"),
-        money_value(text_of(cfg.BOX_OFFICE_KEY)).alias("box_office"),
-        money_value(text_of(cfg.BUDGET_KEY), strip_footnotes=True).alias("budget"),
-        release_date_value(text_of(cfg.RELEASE_DATE_KEY)).alias("release_date"),
-        running_time_value(text_of(cfg.RUNNING_TIME_KEY)).alias("running_time"),
-    )
+        *[json_string(F.col(f"_v_{n}")).alias(n) for n in SCALAR_FIELDS],
+        *[to_text_list(F.col(f"_v_{n}")).alias(n) for n in cfg.LIST_COLUMNS],
+        "alt_titles",
+        *[tok(F.col(f"_t_{n}")).alias(f"_k_{n}") for n, (_key, tok, _v) in PARSERS.items()]]
+    values = [
+        "ordinal", "imdb_id", *SCALAR_FIELDS, *cfg.LIST_COLUMNS, "alt_titles",
+        *[val(F.col(f"_k_{n}")).alias(n) for n, (_key, _t, val) in PARSERS.items()]]
+    return picked, tokens, values
 
 
 def sparse_key_records(raw: DataFrame) -> DataFrame:

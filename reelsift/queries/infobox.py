@@ -161,26 +161,26 @@ def running_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ib.running_time_values(_deduped(spark, data_dir))
 
 
-def _texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    return ib.field_values(_deduped(spark, data_dir), key, lambda t: t).select("ordinal", "text")
+def _texts(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    return ib.field_texts(_deduped(spark, data_dir), field)
 
 
 def box_office_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many box office texts the two plain dollar forms cover."""
     t = F.col("text")
-    return pattern_coverage(_texts(spark, data_dir, cfg.BOX_OFFICE_KEY), t,
+    return pattern_coverage(_texts(spark, data_dir, "box_office"), t,
                             {"word": matches_pattern(t, PLAIN_WORD), "grouped": matches_pattern(t, PLAIN_GROUPED)})
 
 
 def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office texts neither plain dollar form matches."""
     t = F.col("text")
-    return _texts(spark, data_dir, cfg.BOX_OFFICE_KEY).filter(
+    return _texts(spark, data_dir, "box_office").filter(
         ~matches_pattern(t, PLAIN_WORD) & ~matches_pattern(t, PLAIN_GROUPED))
 
 
 def _collapsed_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _texts(spark, data_dir, cfg.BUDGET_KEY).select("ordinal", collapse_money_range(F.col("text")).alias("text"))
+    return _texts(spark, data_dir, "budget").select("ordinal", collapse_money_range(F.col("text")).alias("text"))
 
 
 def budget_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def release_date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
     """How many release-date texts contain each date form, ignoring case."""
     t = F.col("text")
     forms = {f"form_{i + 1}": matches_pattern(t, p) for i, p in enumerate(DATE_FORMS)}
-    return pattern_coverage(_texts(spark, data_dir, cfg.RELEASE_DATE_KEY), t, forms, either=None)
+    return pattern_coverage(_texts(spark, data_dir, "release_date"), t, forms, either=None)
 
 
 def release_date_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def release_date_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = F.lit(True)
     for p in DATE_FORMS:
         cond = cond & ~matches_pattern(t, p)
-    return _texts(spark, data_dir, cfg.RELEASE_DATE_KEY).filter(cond)
+    return _texts(spark, data_dir, "release_date").filter(cond)
 
 
 # Running-time coverage patterns: the whole text is minutes, or it starts with a number and "m".
@@ -223,14 +223,14 @@ def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
     """How many running-time texts are plain minutes, or at least start with a number and m."""
     t = F.col("text")
     starts = matches_pattern(t, STARTS_WITH_M)
-    return pattern_coverage(_texts(spark, data_dir, cfg.RUNNING_TIME_KEY), t,
+    return pattern_coverage(_texts(spark, data_dir, "running_time"), t,
                             {"plain_minutes": matches_pattern(t, PLAIN_MINUTES), "starts_with_m": starts},
                             either=None, neither="other")
 
 
 def running_time_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-time texts that do not start with a number followed by m."""
-    return _texts(spark, data_dir, cfg.RUNNING_TIME_KEY).filter(~matches_pattern(F.col("text"), STARTS_WITH_M))
+    return _texts(spark, data_dir, "running_time").filter(~matches_pattern(F.col("text"), STARTS_WITH_M))
 
 
 def clean_infoboxes(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
