@@ -23,6 +23,23 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> Data
     return df.groupBy(*keys).agg(winner).select(*keys, "_w.*").select(*df.columns)
 
 
+def repeated_key_profile(df: DataFrame, key: str, value: Sequence[Column],
+                         order_by: str | None = "ordinal") -> DataFrame:
+    """Keys on two or more rows: ``records``, ``first_ordinal`` and ``distinct_values`` among their rows.
+
+    The keys that repeat are found first from the key column alone (one
+    partially aggregated count per key); only rows of those keys are then
+    shuffled with their full values for the exact distinct count, so unique
+    keys -- usually nearly all -- never move their wide values.
+    """
+    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("records"),
+                                  *([F.min(order_by).alias("first_ordinal")] if order_by else []))
+                .filter(F.col("records") >= 2))
+    rows = df.join(counts.select(key), key, "left_semi")
+    distinct = rows.groupBy(key).agg(F.count_distinct(F.struct(*value)).alias("distinct_values"))
+    return counts.join(distinct, key)
+
+
 def keep_first_with_window(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Reference form of ``dedupe_keep_first`` with a ranked window, for tests and small data."""
     w = Window.partitionBy(*keys).orderBy(F.col(order_by))

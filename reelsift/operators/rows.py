@@ -27,15 +27,38 @@ def slice_rows(df: DataFrame, start: int, stop: int, order_by: Sequence[str]) ->
     return df.orderBy(*order_by).offset(start).limit(max(stop - start, 0))
 
 
+def rows_at_positions(df: DataFrame, key: str, start: int, stop: int, descending: bool = False) -> DataFrame:
+    """Rows at positions ``start`` to ``stop - 1`` in order of the unique column ``key``.
+
+    The positions are found on the key column alone (a distributed top-k over
+    one narrow column), the at most ``stop - start`` keys are brought to the
+    driver, and the wide rows are then read with an ``IN`` filter that the
+    Parquet scan uses to skip row groups.  Wide columns are never read for
+    rows outside the slice.
+    """
+    order = F.col(key).desc() if descending else F.col(key)
+    keys = [r[0] for r in df.select(key).orderBy(order).offset(start).limit(max(stop - start, 0)).collect()]
+    if not keys:
+        return df.limit(0)
+    return df.filter(F.col(key).isin(keys)).orderBy(key)
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row`` (position within its Parquet file) to a file scan."""
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def first_rows_in_file_order(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows of a Parquet scan in file order, whatever the split of the files."""
+    """The first ``n`` rows of a Parquet scan in file order, whatever the split of the files.
+
+    Only the first ``n`` files (by path) can hold them, unless some are empty,
+    so the scan is limited to those files and to their first ``n`` rows.
+    """
     cols = df.columns
-    return first_rows(with_file_order(df), n, ["_file", "_row"]).select(*cols)
+    hadoop_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    files = [hadoop_path(f).toString() for f in sorted(df.inputFiles())[:n]]
+    ordered = with_file_order(df).filter(F.col("_file").isin(files) & (F.col("_row") < n))
+    return first_rows(ordered, n, ["_file", "_row"]).select(*cols)
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:

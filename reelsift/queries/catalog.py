@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.operators.cleaning import repeated_key_profile
 from reelsift.operators.predicates import out_of_domain
 from reelsift.operators.profiling import null_profile, value_counts
 from reelsift.operators.rows import first_rows_in_file_order, sample_rows
@@ -41,9 +42,8 @@ def catalog_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on two or more rows, with how many different full rows they form."""
     raw = _raw(spark, data_dir)
-    whole_row = F.struct(*[F.col(c) for c in raw.columns])
-    return (raw.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row).alias("distinct_rows"))
-               .filter(F.col("rows") >= 2))
+    prof = repeated_key_profile(raw, "id", [F.col(c) for c in raw.columns], order_by=None)
+    return prof.select("id", F.col("records").alias("rows"), F.col("distinct_values").alias("distinct_rows"))
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from reelsift.functions.dates import DATE_FORMS
 from reelsift.functions.money import MONEY_GROUPED, MONEY_WORD, PLAIN_GROUPED, PLAIN_WORD, collapse_money_range, strip_citations
 from reelsift.functions.text import matches_pattern
 from reelsift.operators import records as rec_ops
-from reelsift.operators.cleaning import key_fill_profile
+from reelsift.operators.cleaning import key_fill_profile, repeated_key_profile
 from reelsift.operators.profiling import pattern_coverage
-from reelsift.operators.rows import first_rows, last_rows, slice_rows
+from reelsift.operators.rows import rows_at_positions
 from reelsift.plans import film_config as cfg
 from reelsift.plans import infobox as ib
 from reelsift.session import run_folder
@@ -38,17 +38,17 @@ def infobox_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five records first in input order."""
-    return first_rows(_raw(spark, data_dir), 5, ["ordinal"])
+    return rows_at_positions(_raw(spark, data_dir), "ordinal", 0, 5)
 
 
 def infobox_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five records last in input order."""
-    return last_rows(_raw(spark, data_dir), 5, ["ordinal"])
+    return rows_at_positions(_raw(spark, data_dir), "ordinal", 0, 5, descending=True)
 
 
 def infobox_middle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records at positions 3600 to 3604 (from 0) in input order."""
-    return slice_rows(_raw(spark, data_dir), 3600, 3605, ["ordinal"])
+    return rows_at_positions(_raw(spark, data_dir), "ordinal", 3600, 3605)
 
 
 def infobox_parse_records(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -109,11 +109,10 @@ def infobox_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_repeated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film ids claimed by two or more film records, with the survivor and the number of distinct texts."""
-    films = ib.with_imdb_id(ib.film_records(_valid(spark, data_dir))).filter(F.col("imdb_id").isNotNull())
-    return (films.groupBy("imdb_id")
-                 .agg(F.count(F.lit(1)).alias("records"), F.min("ordinal").alias("kept_ordinal"),
-                      F.count_distinct("record").alias("distinct_texts"))
-                 .filter(F.col("records") >= 2))
+    films = (ib.with_imdb_id(ib.film_records(_valid(spark, data_dir))).filter(F.col("imdb_id").isNotNull())
+                .select("imdb_id", "ordinal", "record"))
+    return repeated_key_profile(films, "imdb_id", [F.col("record")]).select(
+        "imdb_id", "records", F.col("first_ordinal").alias("kept_ordinal"), F.col("distinct_values").alias("distinct_texts"))
 
 
 def infobox_key_types(spark: SparkSession, data_dir: str) -> DataFrame:

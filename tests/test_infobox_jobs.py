@@ -156,3 +156,16 @@ def test_clean_infoboxes_matches_field_jobs(spark, data_dir):
         assert r.url == (m.get("url") if isinstance(m.get("url"), str) else None)
         bo = m.get("Box office")
         assert _same(r.box_office, brute.money(brute.flat(bo), False) if bo is not None else None)
+
+
+def test_repeated_films(spark, data_dir):
+    groups: dict = {}
+    for o, _s, t in _rows(data_dir):
+        d = brute.parse(t)
+        if d is None or not brute.is_film(d) or brute.imdb_id(d) is None:
+            continue
+        groups.setdefault(brute.imdb_id(d), []).append((o, t))
+    want = {k: (len(v), min(o for o, _ in v), len({t for _, t in v})) for k, v in groups.items() if len(v) >= 2}
+    got = {r.imdb_id: (r.records, r.kept_ordinal, r.distinct_texts)
+           for r in q.infobox_repeated_films(spark, data_dir).collect()}
+    assert got == want
