@@ -49,5 +49,5 @@ def known_catalog_ids(raw: DataFrame) -> DataFrame:
     Rows count whatever their other values (corrupt and adult rows included).
     """
     ids = F.col("id")
-    return (raw.filter(ids.rlike(r"^[0-9]+$")).select(ids.try_cast("bigint").alias("movieId"))
+    return (raw.filter(ids.rlike(r"^[0-9]+\z")).select(ids.try_cast("bigint").alias("movieId"))
                .filter(F.col("movieId").isNotNull()).distinct())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pyarrow.parquet as pq
@@ -169,3 +170,34 @@ def test_repeated_films(spark, data_dir):
     got = {r.imdb_id: (r.records, r.kept_ordinal, r.distinct_texts)
            for r in q.infobox_repeated_films(spark, data_dir).collect()}
     assert got == want
+
+
+def _kind(v):
+    return {str: "string", list: "array", bool: "boolean", dict: "object", type(None): "null"}.get(type(v), "number")
+
+
+def _value_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, list) and all(isinstance(x, str) for x in v):
+        return " ".join(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_list_cells(spark, data_dir):
+    want: dict = {}
+    for _o, _s, t in _rows(data_dir):
+        for k, v in (brute.parse(t) or {}).items():
+            lists, others = want.get(k, (0, 0))
+            want[k] = (lists + 1, others) if isinstance(v, list) else (lists, others + 1)
+    want = {k: v for k, v in want.items() if v[0] > 0}
+    got = {r.key: (r.list_cells, r.other_cells) for r in q.infobox_list_cells(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_key_values(spark, data_dir):
+    want = {(o, k, _kind(v), _value_text(v)) for o, _s, t in _rows(data_dir) for k, v in (brute.parse(t) or {}).items()}
+    got = {tuple(r) for r in q.infobox_key_values(spark, data_dir).collect()}
+    assert got == want
