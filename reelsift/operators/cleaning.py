@@ -41,7 +41,7 @@ def repeated_key_profile(df: DataFrame, key: str, value: Sequence[Column],
 
 
 def keep_first_with_window(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Reference form of ``dedupe_keep_first`` with a ranked window, for tests and small data."""
+    """Window-based form of ``dedupe_keep_first``: same result, but a whole group meets in one task."""
     w = Window.partitionBy(*keys).orderBy(F.col(order_by))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 

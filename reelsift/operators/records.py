@@ -128,6 +128,12 @@ def list_cell_profile(df: DataFrame, rec: str = "rec") -> DataFrame:
               .filter(F.col("list_cells") > 0))
 
 
+def non_string_cells(df: DataFrame, key: str, rec: str = "rec") -> DataFrame:
+    """Records whose value under ``key`` is present, not JSON null, and not a plain string (lists, numbers...)."""
+    v = F.try_element_at(F.col(rec), F.lit(key))
+    return df.filter(v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != "STRING"))
+
+
 def discover_keys(df: DataFrame, rec: str = "rec", max_keys: int = 10_000) -> list[str]:
     """Distinct keys of all records, sorted; fails when there are more than ``max_keys``.
 

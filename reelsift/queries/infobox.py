@@ -9,7 +9,9 @@ from reelsift.functions.dates import DATE_FORMS
 from reelsift.functions.money import MONEY_GROUPED, MONEY_WORD, PLAIN_GROUPED, PLAIN_WORD, collapse_money_range, strip_citations
 from reelsift.functions.text import matches_pattern
 from reelsift.operators import records as rec_ops
-from reelsift.operators.cleaning import key_fill_profile, repeated_key_profile
+from reelsift.operators.cleaning import key_fill_profile, prune_sparse_columns, repeated_key_profile
+from reelsift.operators.records import fold_keys
+from reelsift.operators.predicates import unmatched_patterns
 from reelsift.operators.profiling import pattern_coverage
 from reelsift.operators.rows import rows_at_positions
 from reelsift.plans import film_config as cfg
@@ -140,6 +142,24 @@ def infobox_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_ops.records_to_table(_valid(spark, data_dir), keep=["ordinal"])
 
 
+def infobox_dense_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated film records widened to one column per key, keeping only keys that are dense enough.
+
+    Alternate titles are folded into ``alt_titles`` first; a key is kept when
+    fewer than 90% of the films miss it, so the table carries the fields worth
+    cleaning and drops the long tail of rare keys.
+    """
+    d = fold_keys(_deduped(spark, data_dir), cfg.ALT_TITLE_KEYS, "alt_titles", "rec")
+    wide = rec_ops.records_to_table(d, keep=["imdb_id", "ordinal", "alt_titles"])
+    return prune_sparse_columns(wide, cfg.MAX_NULL_FRACTION, always_keep=["imdb_id", "ordinal"])
+
+
+def box_office_list_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated films whose box office is not a plain string (a list, a number), with its JSON text."""
+    d = rec_ops.non_string_cells(_deduped(spark, data_dir), cfg.BOX_OFFICE_KEY)
+    return d.select("ordinal", F.try_element_at("rec", F.lit(cfg.BOX_OFFICE_KEY)).cast("string").alias("value"))
+
+
 def box_office_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office text of each deduplicated film and its value in dollars."""
     return ib.box_office_values(_deduped(spark, data_dir))
@@ -173,9 +193,7 @@ def box_office_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 
 def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office texts neither plain dollar form matches."""
-    t = F.col("text")
-    return _texts(spark, data_dir, "box_office").filter(
-        ~matches_pattern(t, PLAIN_WORD) & ~matches_pattern(t, PLAIN_GROUPED))
+    return unmatched_patterns(_texts(spark, data_dir, "box_office"), "text", [PLAIN_WORD, PLAIN_GROUPED])
 
 
 def _collapsed_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,10 +209,8 @@ def budget_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range-collapsed budget texts neither stored form matches, shown without footnote marks."""
-    t = F.col("text")
-    return (_collapsed_budgets(spark, data_dir)
-            .filter(~matches_pattern(t, MONEY_WORD) & ~matches_pattern(t, MONEY_GROUPED))
-            .select("ordinal", strip_citations(t).alias("text")))
+    return (unmatched_patterns(_collapsed_budgets(spark, data_dir), "text", [MONEY_WORD, MONEY_GROUPED])
+            .select("ordinal", strip_citations(F.col("text")).alias("text")))
 
 
 def release_date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +222,7 @@ def release_date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
 
 def release_date_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release-date texts that contain none of the date forms, ignoring case."""
-    t = F.col("text")
-    cond = F.lit(True)
-    for p in DATE_FORMS:
-        cond = cond & ~matches_pattern(t, p)
-    return _texts(spark, data_dir, "release_date").filter(cond)
+    return unmatched_patterns(_texts(spark, data_dir, "release_date"), "text", DATE_FORMS)
 
 
 # Running-time coverage patterns: the whole text is minutes, or it starts with a number and "m".
@@ -229,7 +241,7 @@ def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
 
 def running_time_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-time texts that do not start with a number followed by m."""
-    return _texts(spark, data_dir, "running_time").filter(~matches_pattern(F.col("text"), STARTS_WITH_M))
+    return unmatched_patterns(_texts(spark, data_dir, "running_time"), "text", [STARTS_WITH_M])
 
 
 def clean_infoboxes(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -201,3 +201,24 @@ def test_key_values(spark, data_dir):
     want = {(o, k, _kind(v), _value_text(v)) for o, _s, t in _rows(data_dir) for k, v in (brute.parse(t) or {}).items()}
     got = {tuple(r) for r in q.infobox_key_values(spark, data_dir).collect()}
     assert got == want
+
+
+def test_dense_table_keeps_dense_keys(spark, data_dir):
+    best = brute.deduped(_rows(data_dir))
+    recs = []
+    for _k, (_o, d) in best.items():
+        m = brute.merged(d)
+        recs.append({k: v for k, v in m.items() if k not in brute.ALT})
+    n = len(recs)
+    keys = {k for m in recs for k in m}
+    dense = {k for k in keys if sum(1 for m in recs if m.get(k) is not None) > 0.1 * n}
+    got = q.infobox_dense_table(spark, data_dir)
+    cols = set(got.columns) - {"imdb_id", "ordinal", "alt_titles"}
+    assert cols == dense
+    assert got.count() == n
+
+
+def test_box_office_list_cells(spark, data_dir):
+    want = {o for _k, (o, d) in brute.deduped(_rows(data_dir)).items()
+            if brute.merged(d).get("Box office") is not None and not isinstance(brute.merged(d)["Box office"], str)}
+    assert {r.ordinal for r in q.box_office_list_cells(spark, data_dir).collect()} == want
