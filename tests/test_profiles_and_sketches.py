@@ -97,3 +97,15 @@ def test_first_rows_in_file_order(spark, sf001):
     want = pq.read_table(f"{sf001}/ratings.parquet").slice(0, 5).to_pylist()
     got = [r.asDict() for r in ratings.ratings_first_rows(spark, sf001).collect()]
     assert got == want
+
+
+def test_pivot_counts_from_rows_and_from_counts(spark):
+    from reelsift.operators.reshape import group_count, pivot_counts
+    rows = spark.createDataFrame([(1, 0.5, 10), (1, 0.5, None), (1, 1.0, 11), (2, 1.0, 12), (None, 1.0, 13),
+                                  (2, None, 14)], "m long, r double, u long")
+    direct = {tuple(x) for x in pivot_counts(rows, "m", "r", "u", [0.5, 1.0], prefix="rating_").collect()}
+    long = group_count(rows, ["m", "r"], "u")
+    folded = {tuple(x) for x in pivot_counts(long, "m", "r", "count", [0.5, 1.0], prefix="rating_",
+                                              counted=True).collect()}
+    assert direct == {(1, 1, 1), (2, 0, 1)}
+    assert folded == {(1, 1, 1), (2, None, 1)}
