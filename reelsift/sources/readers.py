@@ -70,15 +70,22 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False,
 def read_csv_raw(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a headed CSV whose fields may hold mixed or corrupt values, every column as text.
 
-    Quoted fields may span lines, so each file is read by one task; the column
-    list defaults to the catalog's.
+    Columns are taken by header name, so extra or reordered columns in the
+    file do no harm and a missing one fails the read; the list defaults to the
+    catalog's.  Without a schema and without inference every field stays
+    text.  Quoted fields may span lines, so each file is read by one task.
     """
     cols = columns or CATALOG_COLUMNS
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cols]) if columns else CATALOG_SCHEMA
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                 .option("escape", '"').option("enforceSchema", False).csv(path))
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("inferSchema", False).csv(path))
+    return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = RATINGS_SCHEMA) -> DataFrame:
-    """Read a large numeric CSV with a declared schema; plain CSV splits across many tasks."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Read a large numeric CSV with a declared schema; plain CSV splits across many tasks.
+
+    The header must name the schema's columns in order, which is checked
+    instead of silently reading columns by position.
+    """
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+                 .option("mode", "PERMISSIVE").csv(path))
