@@ -1,6 +1,7 @@
 """Scalar ``Column -> Column`` functions built only from Spark's built-in expressions."""
 
 from reelsift.functions.convert import (
+    conversion_check,
     epoch_to_timestamp,
     fill_null_zero,
     fill_zero_from,
@@ -24,7 +25,7 @@ from reelsift.functions.money import collapse_money_range, extract_money, parse_
 from reelsift.functions.text import extract_id, matches_pattern
 
 __all__ = [
-    "collapse_money_range", "duration_minutes", "epoch_to_timestamp", "extract_date_text",
+    "collapse_money_range", "conversion_check", "duration_minutes", "epoch_to_timestamp", "extract_date_text",
     "extract_duration_parts", "extract_id", "extract_money", "fill_null_zero", "fill_zero_from",
     "flag_to_boolean", "flatten_text", "is_json_null", "json_string", "json_type",
     "json_value_text", "matches_pattern", "parse_iso_date", "parse_mixed_date", "parse_money",

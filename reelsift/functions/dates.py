@@ -57,5 +57,8 @@ def parse_mixed_date(token: Column) -> Column:
 
 
 def release_date_value(text: Column) -> Column:
-    """Full date parse of one text: extract the leftmost form, then convert it."""
+    """Full date parse of one text: extract the leftmost form, then convert it.
+
+    In wide projections, project the token first and convert it separately.
+    """
     return parse_mixed_date(extract_date_text(text))

@@ -29,5 +29,8 @@ def duration_minutes(parts: Column) -> Column:
 
 
 def running_time_value(text: Column) -> Column:
-    """Full running-time parse of one text, in minutes."""
+    """Full running-time parse of one text, in minutes.
+
+    In wide projections, project the token first and convert it separately.
+    """
     return duration_minutes(extract_duration_parts(text))

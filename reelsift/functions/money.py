@@ -70,7 +70,13 @@ def parse_money(token: Column) -> Column:
 
 
 def money_value(text: Column, strip_footnotes: bool = False) -> Column:
-    """Full money parse of one text: range collapse, optional footnote strip, extract, convert."""
+    """Full money parse of one text: range collapse, optional footnote strip, extract, convert.
+
+    Convenient for one column.  In wide projections, project the extracted
+    token first and convert it in a second projection (as the infobox
+    cleaning does), so the extraction is not repeated inside each use of the
+    token.
+    """
     t = collapse_money_range(text)
     if strip_footnotes:
         t = strip_citations(t)

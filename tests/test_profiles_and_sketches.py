@@ -6,7 +6,6 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from reelsift.operators.profiling import constant_columns, histogram, value_counts
 from reelsift.operators.rows import sample_rows
