@@ -184,3 +184,33 @@ def sparse_key_records(raw: DataFrame) -> DataFrame:
     marker = F.create_map(F.lit("alt_titles"), F.parse_json(F.lit("{}")))
     return d.withColumn("rec", F.when(F.col("alt_titles").isNotNull(), F.map_concat("rec", marker))
                                  .otherwise(F.col("rec")))
+
+
+MONEY_FIELDS = ("box_office", "budget")
+
+
+def money_parse_audit(deduped: DataFrame) -> DataFrame:
+    """Per money field: texts present, texts parsed to a value, texts giving null, and zero values.
+
+    Both fields are parsed in one pass over the deduplicated records and
+    counted in one aggregate (partial per task), which is then turned into
+    one row per field.
+    """
+    texts = deduped.select(*[field_text(F.col("rec"), PARSERS[f][0]).alias(f"{f}_text") for f in MONEY_FIELDS])
+    tokens = texts.select(*[c for f in MONEY_FIELDS
+                            for c in (F.col(f"{f}_text"), PARSERS[f][1](F.col(f"{f}_text")).alias(f"{f}_token"))])
+    values = tokens.select(*[c for f in MONEY_FIELDS
+                             for c in (F.col(f"{f}_text"), PARSERS[f][2](F.col(f"{f}_token")).alias(f"{f}_value"))])
+    counts = []
+    for f in MONEY_FIELDS:
+        present = F.col(f"{f}_text").isNotNull()
+        value = F.col(f"{f}_value")
+        counts += [F.count_if(present).alias(f"{f}_texts"),
+                   F.count_if(present & value.isNotNull()).alias(f"{f}_parsed"),
+                   F.count_if(present & value.isNull()).alias(f"{f}_unparsed"),
+                   F.count_if(present & (value == 0)).alias(f"{f}_zero")]
+    totals = values.agg(*counts)
+    per_field = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), *[F.col(f"{f}_{m}").alias(m) for m in ("texts", "parsed", "unparsed", "zero")])
+        for f in MONEY_FIELDS]))
+    return totals.select(per_field.alias("r")).select("r.*")

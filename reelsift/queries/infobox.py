@@ -170,6 +170,11 @@ def budget_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ib.budget_values(_deduped(spark, data_dir))
 
 
+def money_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the box office and budget texts parse: texts, parsed, unparsed and zero counts per field."""
+    return ib.money_parse_audit(_deduped(spark, data_dir))
+
+
 def release_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release-date text of each deduplicated film and the date parsed from it."""
     return ib.release_date_values(_deduped(spark, data_dir))

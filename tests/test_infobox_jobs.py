@@ -46,6 +46,17 @@ def test_budget_values(spark, data_dir):
     _compare(got, brute.field_rows(_rows(data_dir), "Budget", lambda t: brute.money(t, True)))
 
 
+def test_money_parse_audit(spark, data_dir):
+    got = {r.field: (r.texts, r.parsed, r.unparsed, r.zero) for r in q.money_parse_audit(spark, data_dir).collect()}
+    want = {}
+    for field, key, strip in (("box_office", "Box office", False), ("budget", "Budget", True)):
+        rows = brute.field_rows(_rows(data_dir), key, lambda t, s=strip: brute.money(t, s))
+        values = [v for _, _, v in rows]
+        parsed = sum(v is not None for v in values)
+        want[field] = (len(values), parsed, len(values) - parsed, sum(v == 0 for v in values if v is not None))
+    assert got == want
+
+
 def test_release_date_values(spark, data_dir):
     got = [tuple(r) for r in q.release_date_values(spark, data_dir).collect()]
     _compare(got, brute.field_rows(_rows(data_dir), "Release date", brute.release_date))
