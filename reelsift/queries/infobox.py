@@ -193,7 +193,8 @@ def box_office_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     """How many box office texts the two plain dollar forms cover."""
     t = F.col("text")
     return pattern_coverage(_texts(spark, data_dir, "box_office"), t,
-                            {"word": matches_pattern(t, PLAIN_WORD), "grouped": matches_pattern(t, PLAIN_GROUPED)})
+                            {"word": matches_pattern(t, PLAIN_WORD), "grouped": matches_pattern(t, PLAIN_GROUPED)},
+                            neither="neither")
 
 
 def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +210,8 @@ def budget_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many range-collapsed budget texts the stored word and grouped forms cover."""
     t = F.col("text")
     return pattern_coverage(_collapsed_budgets(spark, data_dir), t,
-                            {"word": matches_pattern(t, MONEY_WORD), "grouped": matches_pattern(t, MONEY_GROUPED)})
+                            {"word": matches_pattern(t, MONEY_WORD), "grouped": matches_pattern(t, MONEY_GROUPED)},
+                            neither="neither")
 
 
 def budget_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
