@@ -56,13 +56,23 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per film: ratings, mean rating, distinct raters, first and last rating time."""
+    """Per film: ratings, mean rating, distinct raters, first and last rating time.
+
+    Aggregated in two levels, per film and user and then per film, instead of
+    a distinct count beside plain aggregates (which Spark plans by doubling
+    every row); both levels combine map-side, and the first shuffle spreads a
+    heavily rated film over its users.
+    """
     r = _ratings(spark, data_dir).filter(F.col("movieId").isNotNull())
-    return r.groupBy("movieId").agg(
-        F.count("rating").alias("ratings"), F.avg("rating").alias("mean_rating"),
-        F.count_distinct("userId").alias("raters"),
-        epoch_to_timestamp(F.min("timestamp")).alias("first_rated_at"),
-        epoch_to_timestamp(F.max("timestamp")).alias("last_rated_at"))
+    per_user = r.groupBy("movieId", "userId").agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total"),
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    n = F.sum("n")
+    return per_user.groupBy("movieId").agg(
+        n.alias("ratings"), F.when(n > 0, F.sum("total") / n).alias("mean_rating"),
+        F.count("userId").alias("raters"),
+        epoch_to_timestamp(F.min("first")).alias("first_rated_at"),
+        epoch_to_timestamp(F.max("last")).alias("last_rated_at"))
 
 
 def most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
