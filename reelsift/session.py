@@ -30,6 +30,25 @@ TUNING_CONF = {
 }
 
 
+def cluster_conf(largest_shuffle_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster, from the bytes the largest shuffle is expected to move.
+
+    Shuffles start with enough partitions that each holds about
+    ``partition_bytes`` at the largest shuffle, and adaptive execution
+    coalesces smaller shuffles towards that size (not towards core count), so
+    every reduce task fits comfortably in executor memory.  Scan splits are no
+    larger than the same size.
+    """
+    partitions = max(200, -(-largest_shuffle_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 256 << 20)),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "reelsift",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or fetch) a SparkSession configured for the package."""
