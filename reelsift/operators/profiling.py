@@ -7,10 +7,15 @@ driver.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelsift.session import run_folder
 
 
 def _q(name: str) -> Column:
@@ -90,20 +95,80 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
              .filter("f.constant").select("f.column_name"))
 
 
-def describe_numeric(df: DataFrame, col: str) -> DataFrame:
+# Above this many distinct values (estimated) the quartiles are not computed
+# with ``percentile``, whose value-to-frequency buffer is merged in one task.
+EXACT_MAP_LIMIT = 1_000_000
+
+
+def describe_numeric(df: DataFrame, col: str, exact_map_limit: int = EXACT_MAP_LIMIT) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max of a column.
 
-    ``percentile`` is exact and interpolates linearly between neighbours; its
-    buffer is a value-to-frequency map, so its memory grows with the number of
-    distinct values, not rows.
+    The quartiles are exact and interpolate linearly between neighbours.  A
+    first pass estimates the number of distinct values: when it is small,
+    ``percentile`` computes everything in one aggregation (its buffer is a
+    value-to-frequency map); otherwise the quartiles come from
+    :func:`exact_quantiles`, which never holds all distinct values in one task.
     """
-    c = F.col(col)
-    q = F.percentile(c, [0.25, 0.5, 0.75])
-    return (df.filter(c.isNotNull())
-              .agg(F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-                   F.min(c).alias("min"), q.alias("_q"), F.max(c).alias("max"))
-              .select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                      F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
+    c = _q(col)
+    vals = df.filter(c.isNotNull())
+    moments = [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
+               F.min(c).alias("min"), F.max(c).alias("max")]
+    distinct = vals.agg(F.approx_count_distinct(c, 0.05)).first()[0]
+    if distinct <= exact_map_limit:
+        q = F.percentile(c, [0.25, 0.5, 0.75])
+        return (vals.agg(*moments, q.alias("_q"))
+                    .select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+                            F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
+    m = vals.agg(*moments).first()
+    p25, p50, p75 = exact_quantiles(vals, col, [0.25, 0.5, 0.75])
+    value_type = df.schema[col].dataType
+    schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("mean", T.DoubleType()),
+                           T.StructField("std", T.DoubleType()), T.StructField("min", value_type),
+                           T.StructField("p25", T.DoubleType()), T.StructField("p50", T.DoubleType()),
+                           T.StructField("p75", T.DoubleType()), T.StructField("max", value_type)])
+    return df.sparkSession.createDataFrame([(m["count"], m["mean"], m["std"], m["min"], p25, p50, p75, m["max"])],
+                                           schema)
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of a numeric column, interpolated like ``percentile``, for any number of distinct values.
+
+    Rows are counted per value (map-side combine), the value counts are
+    range-partitioned by value and given running counts within each range;
+    the per-range totals (one row per partition) turn those into global ranks,
+    and only the rows holding the wanted ranks reach the driver.  The ranked
+    counts are written to the shared folder once, so both later passes see
+    the same partitioning.
+    """
+    c = _q(col)
+    counts = (df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v"))
+                .agg(F.count(F.lit(1)).alias("k")))
+    ranged = counts.repartitionByRange("v").withColumn("part", F.spark_partition_id())
+    running = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folder = run_folder(df.sparkSession, "quantiles")
+    ranged.withColumn("cum", F.sum("k").over(running)).write.parquet(folder)
+    ranked = df.sparkSession.read.parquet(folder)
+    totals = sorted((r["part"], r["n"]) for r in ranked.groupBy("part").agg(F.sum("k").alias("n")).collect())
+    n = sum(t for _, t in totals)
+    if n == 0:
+        return [None for _ in probs]
+    offsets, start = [], 0
+    for part, total in totals:
+        offsets.append((part, start))
+        start += total
+    positions = [(n - 1) * p for p in probs]
+    wanted = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
+    offset_df = df.sparkSession.createDataFrame(offsets, "part int, offset bigint")
+    first = F.col("offset") + F.col("cum") - F.col("k")
+    last = F.col("offset") + F.col("cum") - 1
+    hit = functools.reduce(lambda a, b: a | b, [(first <= r) & (last >= r) for r in wanted])
+    rows = ranked.join(offset_df, "part").filter(hit).select("v", first.alias("first"), last.alias("last")).collect()
+    at = {r: row["v"] for r in wanted for row in rows if row["first"] <= r <= row["last"]}
+    out = []
+    for x in positions:
+        lo, hi = int(math.floor(x)), int(math.ceil(x))
+        out.append(at[lo] if lo == hi else (hi - x) * at[lo] + (x - lo) * at[hi])
+    return out
 
 
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> DataFrame:

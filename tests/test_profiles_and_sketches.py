@@ -7,7 +7,7 @@ import collections
 import pyarrow.parquet as pq
 import pytest
 
-from reelsift.operators.profiling import constant_columns, histogram, value_counts
+from reelsift.operators.profiling import constant_columns, describe_numeric, exact_quantiles, histogram, value_counts
 from reelsift.operators.rows import sample_rows
 from reelsift.queries import catalog, ratings
 
@@ -108,3 +108,32 @@ def test_pivot_counts_from_rows_and_from_counts(spark):
                                               counted=True).collect()}
     assert direct == {(1, 1, 1), (2, 0, 1)}
     assert folded == {(1, 1, 1), (2, None, 1)}
+
+
+def _interpolated(values, p):
+    xs = sorted(values)
+    pos = (len(xs) - 1) * p
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    return xs[lo] if lo == hi else (hi - pos) * xs[lo] + (pos - lo) * xs[hi]
+
+
+def test_exact_quantiles_match_sorting(spark):
+    # Many distinct values, repeated values, negatives and nulls, spread over several ranges.
+    values = [((i * 7919) % 1009) - 300.5 for i in range(3000)] + [42.0] * 500 + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "x", probs)
+    want = [_interpolated([v for v in values if v is not None], p) for p in probs]
+    assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+    assert exact_quantiles(spark.createDataFrame([(1.5,)], "x double"), "x", [0.25, 0.5]) == [1.5, 1.5]
+    assert exact_quantiles(spark.createDataFrame([(None,)], "x double"), "x", [0.5]) == [None]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_describe_paths_agree(spark, request, folder):
+    r = ratings._ratings(spark, request.getfixturevalue(folder))
+    by_map = describe_numeric(r, "rating").collect()[0]
+    by_ranks = describe_numeric(r, "rating", exact_map_limit=0).collect()[0]
+    assert by_map.asDict().keys() == by_ranks.asDict().keys()
+    for k in by_map.asDict():
+        assert by_ranks[k] == pytest.approx(by_map[k], rel=1e-12), k
