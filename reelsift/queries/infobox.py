@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.dates import DATE_FORMS
@@ -94,19 +94,30 @@ def infobox_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infobox_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at each stage: raw, parseable, film records, distinct films after dedupe; one pass."""
+    """Rows at each stage: raw, parseable, film records, distinct films after dedupe; one pass.
+
+    Rows are counted per film id first (non-films form one group, films
+    without an id another), so the distinct count needs no row expansion and
+    repeated films combine map-side.
+    """
     parsed = ib.parsed_records(_raw(spark, data_dir))
     rec = F.col("rec")
     is_film = F.coalesce(
         (rec_ops.has_key(rec, "Director") | rec_ops.has_key(rec, "Directed by"))
         & rec_ops.has_key(rec, "imdb_link") & ~rec_ops.has_key(rec, "No. of episodes"), F.lit(False))
     film_id = F.when(is_film, ib.imdb_id_of(rec))
-    return parsed.agg(
-        F.count(F.lit(1)).alias("raw_records"),
-        F.count_if(F.col("valid")).alias("parsed_records"),
-        F.count_if(is_film).alias("film_records"),
-        (F.count_distinct(film_id) + F.max(F.when(is_film & film_id.isNull(), 1).otherwise(0))).cast("bigint")
-        .alias("distinct_films"))
+    per_film = (parsed.select("valid", is_film.alias("is_film"), film_id.alias("film_id"))
+                      .groupBy("is_film", "film_id")
+                      .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid")).alias("valid_rows")))
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return per_film.agg(
+        total(F.col("rows")).alias("raw_records"),
+        total(F.col("valid_rows")).alias("parsed_records"),
+        total(F.when(F.col("is_film"), F.col("rows"))).alias("film_records"),
+        F.count_if(F.col("is_film")).cast("bigint").alias("distinct_films"))
 
 
 def infobox_repeated_films(spark: SparkSession, data_dir: str) -> DataFrame:
