@@ -147,14 +147,21 @@ def discover_keys(df: DataFrame, rec: str = "rec", max_keys: int = 10_000) -> li
 
 
 def unique_column_names(keys: Sequence[str]) -> list[str]:
-    """Column names for keys, made distinct where keys differ only by letter case."""
-    seen: dict[str, int] = {}
+    """Column names for keys, made distinct where keys differ only by letter case.
+
+    The first spelling keeps its name; later ones get the first free `` (n)``
+    suffix, skipping names that other keys already hold.
+    """
+    taken = {k.lower() for k in keys}
+    assigned: set[str] = set()
     names = []
     for k in keys:
-        low = k.lower()
-        n = seen.get(low, 0)
-        seen[low] = n + 1
-        names.append(k if n == 0 else f"{k} ({n + 1})")
+        name, n = k, 1
+        while name.lower() in assigned or (n > 1 and name.lower() in taken):
+            n += 1
+            name = f"{k} ({n})"
+        assigned.add(name.lower())
+        names.append(name)
     return names
 
 

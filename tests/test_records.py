@@ -13,6 +13,7 @@ from reelsift.operators.records import (
     merge_synonym_keys,
     parse_records,
     records_to_table,
+    unique_column_names,
 )
 from reelsift.plans import film_config as cfg
 
@@ -88,3 +89,11 @@ def test_explode_record_value_text(spark):
     assert got == {"s": ("string", " x "), "a": ("array", "p q"), "n": ("number", "12"),
                    "b": ("boolean", "true"), "z": ("null", None), "o": ("object", '{"k":1}'),
                    "m": ("array", '[1,"s"]'), "e": ("array", "")}
+
+
+def test_column_names_stay_distinct_ignoring_case():
+    keys = ["Title", "Title (2)", "title", "TITLE"]
+    names = unique_column_names(keys)
+    assert names[:2] == ["Title", "Title (2)"]
+    assert len({n.lower() for n in names}) == len(keys)
+    assert unique_column_names(["a", "b"]) == ["a", "b"]
