@@ -40,6 +40,24 @@ def invalid_records(raw: DataFrame) -> DataFrame:
     return parsed_records(raw).filter(~F.col("valid")).select("ordinal", "source_file", "record")
 
 
+def quarantine_reasons(raw: DataFrame) -> DataFrame:
+    """Rows that are not one JSON object, with why: ``not_json`` (truncated or malformed), ``array`` or ``scalar``.
+
+    Each text is parsed once (inside a one-element ``explode``, so the filter
+    on the reason cannot copy the parse); valid objects give no row.
+    """
+    apply_required_conf(raw.sparkSession)
+    parsed = raw.select("ordinal", "source_file", "record",
+                        F.explode(F.array(F.try_parse_json(F.col("record")))).alias("v"))
+    v = F.col("v")
+    reason = (F.when(v.isNull(), F.lit("not_json"))
+               .when(v.try_cast("map<string,variant>").isNotNull(), F.lit(None).cast("string"))
+               .when(F.schema_of_variant(v).startswith("ARRAY"), F.lit("array"))
+               .otherwise(F.lit("scalar")))
+    return (parsed.select("ordinal", "source_file", reason.alias("reason"), "record")
+                  .filter(F.col("reason").isNotNull()))
+
+
 def film_records(valid: DataFrame) -> DataFrame:
     """Records that describe a film: a director key, a film-database link, no episode count."""
     return filter_by_keys(valid, "rec", any_of=cfg.DIRECTOR_KEYS, all_of=cfg.REQUIRED_KEYS,

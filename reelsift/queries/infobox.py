@@ -65,6 +65,15 @@ def infobox_parse_records(spark: SparkSession, data_dir: str, quarantine: str |
                                          F.when(F.col("valid"), F.size("rec")).alias("key_count"))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped rows set aside because they are not one JSON object, with their source file and why.
+
+    Reasons: ``not_json`` (truncated or malformed text), ``array`` or
+    ``scalar``.  These are the rows the loads write to the quarantine table.
+    """
+    return ib.quarantine_reasons(_raw(spark, data_dir))
+
+
 def infobox_film_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that describe a film, with their text."""
     return ib.film_records(_valid(spark, data_dir)).select("ordinal", "record")

@@ -55,6 +55,17 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(spark, _ratings(spark, data_dir), "rating", 10)
 
 
+def rating_counts_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, one count column per observed rating value (``rating_0.5`` ...), zero where none.
+
+    Counts non-NULL users per film and value, like the enriched movies table,
+    but for every rated film id whether or not the catalog knows it.
+    """
+    counts = rp.rating_count_table(_ratings(spark, data_dir))
+    return counts.select("movieId", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c)
+                                      for c in counts.columns if c != "movieId"])
+
+
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film: ratings, mean rating, distinct raters, first and last rating time.
 
