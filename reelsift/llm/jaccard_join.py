@@ -264,3 +264,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     labels = classes.join(linked, "class_id", "left").select("set_key", F.coalesce("component_id", "class_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that are linked, directly or not, to a smaller ``doc_id``."""
+    repeated = similar_texts(docs, width, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
