@@ -34,7 +34,7 @@ def private_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def balanced_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of scarce languages until the languages' token shares are flatter; none is dropped."""
-    return mixed(docs, domain="lang")
+    return mixed(docs, domain="lang", least=1.0)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

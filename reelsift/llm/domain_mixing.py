@@ -41,10 +41,11 @@ def _bucketed(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class DomainModel:
     """Log-likelihood of word buckets by domain, and how rates follow from posteriors."""
 
-    def __init__(self, domains: list[str], counts: np.ndarray, texts: np.ndarray) -> None:
+    def __init__(self, domains: list[str], counts: np.ndarray, texts: np.ndarray, least: float = 0.0) -> None:
         self.domains = domains
         self.word_scores = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS)).T
         self.prior = np.log(texts / texts.sum())
+        self.least = least
         self.steps: list[np.ndarray] = []
 
     def posteriors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +66,9 @@ class DomainModel:
         return np.concatenate(words), np.concatenate(found)
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(posteriors))
+        rate = np.full(len(posteriors), max(1.0, self.least))
         for step in self.steps:
-            rate = np.maximum(0.0, rate + posteriors @ step)
+            rate = np.maximum(self.least, rate + posteriors @ step)
         return rate
 
 
@@ -89,7 +90,7 @@ def _count(domains: list[str]) -> Callable:
     return count
 
 
-def _learn(docs: DataFrame) -> DomainModel:
+def _learn(docs: DataFrame, least: float) -> DomainModel:
     """Word counts by domain over all labelled texts."""
     labelled = docs.where("domain is not null")
     domains = sorted(r[0] for r in labelled.select("domain").distinct().limit(MAX_DOMAINS + 1).collect())
@@ -100,7 +101,7 @@ def _learn(docs: DataFrame) -> DomainModel:
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     flat = np.zeros(size * BUCKETS + size)
     flat[cells["cell"].to_numpy(np.int64)] = cells["n"]
-    return DomainModel(domains, flat[: size * BUCKETS].reshape(size, BUCKETS), flat[size * BUCKETS:])
+    return DomainModel(domains, flat[: size * BUCKETS].reshape(size, BUCKETS), flat[size * BUCKETS:], least)
 
 
 def _sums(model: DomainModel) -> Callable:
@@ -112,14 +113,14 @@ def _sums(model: DomainModel) -> Callable:
             p = batch.column("posteriors").flatten().to_numpy().reshape(-1, size)
             n, rate = batch.column("n_words").to_numpy(), model.rates(p)
             weighted = p * n[:, None]
-            total += np.concatenate([rate @ weighted, (weighted[rate > 0].T @ p[rate > 0]).ravel()])
+            total += np.concatenate([rate @ weighted, (weighted[rate > model.least].T @ p[rate > model.least]).ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
     return add
 
 
 def _fit(model: DomainModel, members: DataFrame, shares: Mapping[str, float] | None) -> None:
-    """Add steps to ``model`` until the expected domain totals match the targets."""
-    size, target = len(model.domains), None
+    """Add steps to ``model`` until the expected domain totals match the targets, or come no closer."""
+    size, target, before = len(model.domains), None, np.inf
     for _ in range(MAX_STEPS):
         cells = members.mapInArrow(_sums(model), "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
         found = np.zeros(size + size * size)
@@ -131,20 +132,24 @@ def _fit(model: DomainModel, members: DataFrame, shares: Mapping[str, float] | N
             share = share / max(share.sum(), 1e-300)
             # So many tokens that no wanted domain has to shrink.
             target = share * np.max(np.divide(tokens, share, out=np.zeros(size), where=share > 0), initial=0.0)
-        if np.abs(target - tokens).max(initial=0.0) <= 1e-6 * max(target.sum(), 1.0):
+        apart = np.abs(target - tokens).max(initial=0.0)
+        if apart <= 1e-6 * max(target.sum(), 1.0) or apart > 0.9 * before:
             return
+        before = apart
         # Scaled by the inverse response, a gradient step solves the part without zero rates at once.
         model.steps.append(np.linalg.lstsq(response, target - tokens, rcond=1e-9)[0])
 
 
-def fit_domain_mix(docs: DataFrame, domain: str = "lang", shares: Mapping[str, float] | None = None) -> tuple[DomainModel | None, DataFrame | None]:
+def fit_domain_mix(docs: DataFrame, domain: str = "lang", shares: Mapping[str, float] | None = None,
+                   least: float = 0.0) -> tuple[DomainModel | None, DataFrame | None]:
     """Learn domains from the rows of ``docs`` whose column ``domain`` is set, and fit rates for all rows.
 
     ``shares`` gives the wanted share of tokens by domain; domains left out get none.
+    ``least`` is the lowest rate that a row may get.
     Without any labelled row there is no model.  Returns it with the table of memberships.
     """
     texts = docs.select(F.col("doc_id"), "text", F.col(domain).cast("string").alias("domain"))
-    model = _learn(texts)
+    model = _learn(texts, least)
     if not model.domains:
         return None, None
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -185,12 +190,12 @@ def document_rates(docs: DataFrame, domain: str = "lang", shares: Mapping[str, f
     return table.mapInArrow(rate, "doc_id long, n_words long, domain string, membership double, rate double")
 
 
-def mixed(docs: DataFrame, domain: str = "lang", shares: Mapping[str, float] | None = None) -> DataFrame:
+def mixed(docs: DataFrame, domain: str = "lang", shares: Mapping[str, float] | None = None, least: float = 0.0) -> DataFrame:
     """``docs`` with each row repeated by its rate: its whole part, and once more by chance of the rest.
 
     The chance is drawn from ``doc_id``, so a lost task repeats the same rows.
     """
-    model, _ = fit_domain_mix(docs, domain, shares)
+    model, _ = fit_domain_mix(docs, domain, shares, least)
     if model is None:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
