@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.byte_words import strings
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Encoded pieces that a worker remembers before it starts anew; long pieces are not kept.
-REMEMBERED = 1 << 20
+#: A worker's memory of encoded pieces is renewed at this size, from the one before it where a piece recurs.
+REMEMBERED = 1 << 18
 LONG_PIECE = 64
 _GONE = 0xFFFFFFFF  # an id that no vocabulary has
 
@@ -58,6 +60,7 @@ class BytePairs:
             self.merges[vocabulary[left] << 32 | vocabulary[right]] = rank << 32 | vocabulary[left + right]
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
@@ -88,9 +91,10 @@ class BytePairs:
 
     def _remember(self, pieces: list[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        older = self.older
         for piece in set(pieces).difference(self.known):
-            self.known[piece] = array("i", self.merge(piece.encode())).tobytes()
+            self.known[piece] = older[piece] if piece in older else array("i", self.merge(piece.encode())).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers; strings of special tokens become those tokens."""
@@ -142,7 +146,7 @@ def _tables(content: str) -> tuple[BytePairs, StringTable]:
 def _encode(content, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs, _ = _tables(content.value)
     for batch in batches:
-        ids = [pairs.encode(text or "") for text in batch.column("text").to_pylist()]
+        ids = [pairs.encode(text) for text in strings(batch.column("text"))]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         columns = {name: batch.column(name) for name in batch.schema.names} | {"token_ids": lists}
@@ -150,11 +154,11 @@ def _encode(content, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _decode(content, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    _, strings = _tables(content.value)
+    _, table = _tables(content.value)
     for batch in batches:
         lists = batch.column("token_ids")
         flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        texts = [strings.join(flat[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        texts = [table.join(flat[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
         columns = {name: batch.column(name) for name in batch.schema.names} | {"decoded": pa.array(texts, pa.string())}
         yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 

@@ -34,6 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+EXACT_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -55,6 +56,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), offsets
 
 
+def strings(column: pa.Array, rows: int = 256) -> Iterator[str]:
+    """The column's texts, a few at a time as Python strings; a null text is empty."""
+    for first in range(0, len(column), rows):
+        for text in column.slice(first, rows).to_pylist():
+            yield text or ""
+
+
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about ``limit`` bytes, one text at least."""
     first, count = 0, len(offsets) - 1
@@ -85,11 +93,11 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word, the same wherever the word stands."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """One 64-bit hash per span of bytes, the same wherever the span stands; A-Z count as a-z, unless ``values`` differ."""
     up, down = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

@@ -11,21 +11,31 @@ from pyspark.sql import functions as F
 from reelsift.llm.stored import stored
 
 
-def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each batch's edges by as many or fewer that join the same nodes, each to its smallest."""
-    for batch in batches:
-        parent: dict[int, int] = {}
+class Forest:
+    """Sets of joined numbers, each under its smallest."""
 
-        def root(x: int) -> int:
-            while (up := parent.setdefault(x, x)) != x:
-                parent[x] = x = parent[up]
-            return x
+    def __init__(self) -> None:
+        self.up: dict[int, int] = {}
 
-        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
-            a, b = root(a), root(b)
+    def root(self, x: int) -> int:
+        up = self.up
+        while (above := up.setdefault(x, x)) != x:
+            up[x] = x = up[above]
+        return x
+
+    def join(self, left: list[int], right: list[int]) -> None:
+        for a, b in zip(left, right, strict=True):
+            a, b = self.root(a), self.root(b)
             if a != b:
-                parent[max(a, b)] = min(a, b)
-        rows = [(x, r) for x in parent if (r := root(x)) != x]
+                self.up[max(a, b)] = min(a, b)
+
+
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each batch's edges by as many or fewer that join the same nodes, each to its smallest."""
+    for batch in batches:
+        forest = Forest()
+        forest.join(batch["a"].tolist(), batch["b"].tolist())
+        rows = [(x, r) for x in forest.up if (r := forest.root(x)) != x]
         yield pd.DataFrame(rows, columns=["a", "b"]).astype("int64")
 
 

@@ -109,11 +109,12 @@ def _sums(model: DomainModel) -> Callable:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(model.domains)
         total = np.zeros(size + size * size)
+        least = model.least if model.steps else -1.0  # at first, every rate can move
         for batch in batches:
             p = batch.column("posteriors").flatten().to_numpy().reshape(-1, size)
             n, rate = batch.column("n_words").to_numpy(), model.rates(p)
             weighted = p * n[:, None]
-            total += np.concatenate([rate @ weighted, (weighted[rate > model.least].T @ p[rate > model.least]).ravel()])
+            total += np.concatenate([rate @ weighted, (weighted[rate > least].T @ p[rate > least]).ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
     return add
 

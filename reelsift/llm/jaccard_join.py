@@ -25,12 +25,13 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.byte_words import distinct, shingles
-from reelsift.llm.components import components
+from reelsift.llm.components import Forest, components
 from reelsift.llm.stored import stored
+from reelsift.llm.units import by_unit, whole_units, work_units
 
 BLOCK = 512
 #: The most frequent shingles that are told to all tasks: one MB of hashes at most.
@@ -148,24 +149,9 @@ def _close_pairs(unit: np.ndarray, size: np.ndarray, sketch: list[bytes], percen
         yield left[far], right[far]
 
 
-def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join and cut sorted batches so that no unit is divided."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        unit = batch.column("unit").to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(unit, unit[-1])) if len(unit) else 0
-        if cut or kept and len(unit) and kept[0].column("unit")[0].as_py() != unit[0]:
-            yield pa.Table.from_batches([*kept, batch.slice(0, cut)])
-            kept = []
-        if len(unit):
-            kept.append(batch.slice(cut))
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _near_some(percent: int) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_units(batches):
+        for table in whole_units(batches):
             near = table.column("members").to_numpy() > 1
             sketch = table.column("sketch").to_pylist()
             for a, b in _close_pairs(table.column("unit").to_numpy(), table.column("n_shingles").to_numpy(), sketch, percent):
@@ -176,27 +162,21 @@ def _near_some(percent: int) -> Callable:
 
 def _links(percent: int) -> Callable:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_units(batches):
+        for table in whole_units(batches):
             ids = table.column("doc_id").to_pylist()
             sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
             size = table.column("n_shingles").to_numpy()
-            parent = list(range(len(ids)))
-
-            def root(x: int, parent: list[int] = parent) -> int:
-                while parent[x] != x:
-                    parent[x] = x = parent[parent[x]]
-                return x
-
+            joined = Forest()
             for a, b in _close_pairs(table.column("unit").to_numpy(), size, table.column("sketch").to_pylist(), percent):
                 for i, j in zip(a.tolist(), b.tolist(), strict=True):
-                    x, y = root(i), root(j)
+                    x, y = joined.root(ids[i]), joined.root(ids[j])
                     if x != y:  # else already linked through others
                         both = np.concatenate([sets[i], sets[j]])
                         both.sort()
                         shared = int(np.count_nonzero(both[1:] == both[:-1]))
                         if 100 * shared >= percent * (len(both) - shared):
-                            parent[y] = x
-            found = [(ids[i], ids[root(i)]) for i in range(len(ids)) if root(i) != i]
+                            joined.join([x], [y])
+            found = [(x, joined.root(x)) for x in list(joined.up) if joined.root(x) != x]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return verify
@@ -210,16 +190,6 @@ def _unit_shingles(width: int) -> Callable:
     return hold
 
 
-def _by_unit(df: DataFrame) -> DataFrame:
-    return df.repartition("unit").sortWithinPartitions("unit", "n_shingles")
-
-
-def _slots(blocks: Column, own: Column) -> Column:
-    """The pairs of blocks that hold the block ``own``, as one number each."""
-    return F.transform(F.sequence(F.lit(0), blocks - 1),
-                       lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-
-
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -246,12 +216,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     hosts = (postings.groupBy("shingle").agg(F.min("group_id").alias("host"), F.sum("members").alias("n"))
              .where("n > 1").select("shingle", "host"))
     meetings = stored(postings.join(hosts, "shingle").select("host", "group_id").distinct(), "meetings")
-    blocks = meetings.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    units = (meetings.join(blocks, "host")
-             .withColumn("slot", F.explode(_slots(F.col("blocks"), F.pmod(F.hash("group_id"), "blocks"))))
-             .select(F.xxhash64("host", "slot").alias("unit"), "group_id"))
+    units = work_units(meetings, "host", "group_id", BLOCK).select("unit", "group_id")
     sized = held.select("group_id", "members", "n_shingles", "sketch")
-    near = stored(_by_unit(units.join(sized, "group_id")).mapInArrow(_near_some(percent), "unit long, group_id long"), "near")
+    near = stored(by_unit(units.join(sized, "group_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, group_id long"), "near")
 
     members = (classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id"))
                .join(near, "group_id").select("unit", "doc_id"))
@@ -259,7 +226,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id")), "group_id")
         .select("doc_id"), "doc_id", "left_semi").mapInArrow(_unit_shingles(width), "doc_id long, shingles binary"))
     full = members.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id").join(sets, "doc_id")
-    links = _by_unit(full).mapInArrow(_links(percent), "a long, b long")
+    links = by_unit(full, "n_shingles").mapInArrow(_links(percent), "a long, b long")
     linked = components(links).withColumnRenamed("node", "class_id")
     labels = classes.join(linked, "class_id", "left").select("set_key", F.coalesce("component_id", "class_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.byte_words import strings
+
 ACCEPTED = 0.5
 NEARBY = 40  # characters before a span that may hold a telling word
 NEARBY_BONUS = 0.4
@@ -107,17 +109,18 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = KINDS.index
     for batch in batches:
         spans, clean = [], []
-        for text in batch.column("text").to_pylist():
-            sure, more = find_spans(text or "")
+        present = batch.column("text").is_valid().to_pylist()
+        for text, given in zip(strings(batch.column("text")), present, strict=True):
+            sure, more = find_spans(text)
             found = sorted([(order(k), a, b, k in KINDS[:4] and (k, a, b) in sure) for k, a, b in {*sure, *more}])
             spans.append([(KINDS[k], a, b, s) for k, a, b, s in found])
-            clean.append(_redacted(text, found))
+            clean.append(_redacted(text, found) if given else None)
         columns = {name: batch.column(name) for name in batch.schema.names}
         columns |= {"text": pa.array(clean, pa.string()), "spans": pa.array(spans, _SPAN)}
         yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
 
-def _redacted(text: str | None, found: list[tuple]) -> str | None:
+def _redacted(text: str, found: list[tuple]) -> str:
     """``text`` with every span, or group of overlapping spans, replaced by its kind."""
     if not found:
         return text
