@@ -1,6 +1,8 @@
 """Language-model scores of texts from a lattice of subwords.
 
-A text is a sequence of words and one end.  A word's probability is its discounted share
+A text is a sequence of words and one end.  Words recur within a text, so each text draws
+from its own word distribution, spread around the corpus's (a Dirichlet prior), and its
+score sums over all such distributions.  In the corpus a word's probability is its discounted share
 of the training tokens, plus the discounted rest times the chance that the subword model
 writes it: the sum over all its segmentations into pieces of an existing vocabulary, by a
 forward recursion in log space.  The vocabulary's own scores order its pieces by
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.byte_words import slices, text_bytes, word_hashes, word_spans
-from reelsift.llm.stored import stored, text_or_empty
+from reelsift.llm.stored import partitions_of, stored, text_or_empty
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 LEARNING_ROUNDS = 1
@@ -35,6 +37,8 @@ BLOCK_BYTES = 8 << 20
 LONGEST_PIECE = 12
 #: Longer words are cut into parts of this length, each scored as a word, so that time stays linear.
 LONGEST_WORD = 200
+#: How closely texts follow the corpus: as if each had seen so many of its words before.
+CORPUS_WEIGHT = 600.0
 _TABLE = "block long, doc_id long, held_out boolean, n_tokens long, places array<int>, place int, word string, n long"
 
 
@@ -80,9 +84,12 @@ class Lattice:
     START, END = "▁", "</w>"
 
     def __init__(self, weights: dict[str, float]) -> None:
-        total = sum(weights.values())
-        self.score = {piece: math.log(w / total) for piece, w in weights.items()}
-        self.unseen = math.log(1e-3 / total)
+        # The first piece of a word starts with the mark of a new word, and no other one does.
+        total = [0.0, 0.0]
+        for piece, w in weights.items():
+            total[piece[0] == self.START] += w
+        self.score = {piece: math.log(w / total[piece[0] == self.START]) for piece, w in weights.items()}
+        self.unseen = math.log(1e-3 / total[0])
 
     def _arcs(self, word: str) -> list[list[tuple[int, float, str]]]:
         """For each position, the pieces that end there, with their starts and scores."""
@@ -168,17 +175,28 @@ def _sum_texts(n_tokens: float, n_words: float, ends: float, spare: float) -> Ca
         total = max(n_tokens, 1.0)
         free = spare * n_words / total if n_tokens else 0.5  # what discounts leave to the subword model
         with np.errstate(divide="ignore"):
-            both = np.logaddexp(np.log(np.maximum(c - spare, 0.0) / total), np.log(free) + written) / np.log(10)
+            both = np.logaddexp(np.log(np.maximum(c - spare, 0.0) / total), np.log(free) + written)
         base = np.log10((c + 1) / (n_tokens + n_words + 1))
         lists = texts.column("places").combine_chunks()
         flat, n = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
         text = np.repeat(np.arange(len(n)), n)
         end = max(ends - spare, 0.0) / total if ends else 0.5 if not n_tokens else 1 / total
-        sums = [np.bincount(text, weights=w[flat], minlength=len(n)) for w in (c > 0, base, both)]
+
+        # A token's chance, after r equal ones among t in its text, is (r + weight p) / (t + weight).
+        order = np.lexsort((flat, text))
+        new = np.concatenate([[True], (flat[order][1:] != flat[order][:-1]) | (text[order][1:] != text[order][:-1])]) if len(flat) else []
+        heads = np.flatnonzero(new)
+        again = np.empty(len(flat))
+        again[order] = np.arange(len(flat)) - np.repeat(heads, np.diff(np.append(heads, len(flat))))
+        before = np.arange(len(flat)) - np.repeat(np.cumsum(n) - n, n)
+        with np.errstate(divide="ignore"):
+            drawn = np.logaddexp(np.log(again), np.log(CORPUS_WEIGHT) + both[flat]) - np.log(before + CORPUS_WEIGHT)
+        sums = [np.bincount(text, weights=w, minlength=len(n)) for w in ((c > 0)[flat], base[flat], drawn)]
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": texts.column("n_tokens"),
             "n_known": (sums[0] + (ends > 0)).astype(np.int64), "train_tokens": np.full(len(n), int(n_tokens)),
-            "base_score": sums[1] + np.log10((ends + 1) / (n_tokens + n_words + 1)), "score": sums[2] + np.log10(end)})
+            "base_score": sums[1] + np.log10((ends + 1) / (n_tokens + n_words + 1)),
+            "score": (sums[2] + np.log(end * CORPUS_WEIGHT / (n + CORPUS_WEIGHT))) / np.log(10)})
     return add
 
 
@@ -195,17 +213,18 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     chosen = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     table = stored(chosen.mapInArrow(_blocks, _TABLE), "word-blocks")
     texts, listed = table.where("n_tokens is not null"), table.where("n_tokens is null")
-    words = stored(listed.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
+    # Scoring a word takes long for its few bytes, so the words are spread by number, not by size.
+    words = stored(listed.groupBy("word").agg(F.sum("n").alias("c")).repartition(2 * partitions_of(docs.sparkSession), "word"), "word-counts")
     seen = words.agg(F.coalesce(F.sum("c"), F.lit(0)), *[F.count_if(F.expr(x)) for x in ("c > 0", "c = 1", "c = 2")]).first()
     ends = texts.where("not held_out").count()
 
     weights = vocabulary_weights(path)
     for _ in range(LEARNING_ROUNDS):
-        found = (words.where("c > 0").mapInPandas(_expected(Lattice(weights)), "piece string, n double")
+        found = (words.where("c > 0").repartition(2 * partitions_of(docs.sparkSession)).mapInPandas(_expected(Lattice(weights)), "piece string, n double")
                  .groupBy("piece").agg(F.sum("n").alias("n")).collect())
         used = dict(map(tuple, found))
         weights = {piece: used.get(piece, 0.0) + 0.01 for piece in weights}
-    scored = words.mapInPandas(_word_scores(Lattice(weights)), "word string, c long, written double")
+    scored = words.repartition(2 * partitions_of(docs.sparkSession), "word").mapInPandas(_word_scores(Lattice(weights)), "word string, c long, written double")
     spare = (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
     returned = listed.select("block", "place", "word").join(scored, "word").select(
         F.col("block").alias("of_block"), "place", "c", "written")

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsift.llm.byte_pairs import token_digests
 from reelsift.llm.domain_mixing import document_rates
+from reelsift.llm.embedding_duplicates import similar_vectors
 from reelsift.llm.jaccard_join import similar_texts
+from reelsift.llm.lattice_model import score_texts
 from reelsift.llm.personal_data import personal_data_report
 from reelsift.llm.quality_rules import judge_quality
+from reelsift.llm.repeated_passages import passage_digests
+from reelsift.llm.site_classifier import classify_quality
+from reelsift.llm.url_templates import judge_urls
 from reelsift.session import table_path
 
+#: Hosts and paths whose pages are blocked or allowed whatever their templates say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents"))
@@ -39,3 +48,31 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data_report(_documents(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by a subword lattice model; one in seven is held out of its training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(_documents(spark, sf_dir), held_out)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(spark.read.parquet(table_path(sf_dir, "pages")), URL_RULES)
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove from every document the passages that documents with smaller ids hold."""
+    return passage_digests(_documents(spark, sf_dir))
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is 0.9 or more."""
+    return similar_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")), least=0.9)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell documents of low quality and toxic ones from the rest, by text, source and language."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    rejected = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("rejected"))
+    return classify_quality(_documents(spark, sf_dir), rejected)

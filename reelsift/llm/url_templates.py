@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], labels: DataFrame | N
     keys = ["host", *segments]
     names = [F.col(k).alias(f"url_{k}") for k in keys]
     tree = urls.groupBy(*keys).agg(F.count("*").alias("urls"), F.count("blocked").alias("labelled"),
-                                   F.count_if("blocked").alias("blocked")).select(*names, "*")
+                                   F.count_if(F.col("blocked")).alias("blocked")).select(*names, "*")
     for depth in range(DEPTH):
         tree = _generalised(tree, depth)
     tree = stored(tree, "url-tree")
