@@ -23,6 +23,11 @@ LEARNED_TEXTS = 20_000
 #: Kinds of evidence that are used; the table is sent to all tasks.
 MAX_FEATURES = 1 << 16
 LEAST_TEXTS, LEAST_SIGMA = 5, 4.0
+#: Only features that speak for rejection, at these log odds or more, are used: the many that speak
+#: weakly against it go together, and their sum would outweigh a few telling words.
+LEAST_WEIGHT = 2.0
+#: Log odds of a text without any such feature, relative to all texts.
+NO_EVIDENCE = -2.0
 #: Related features (a word, its beginning and its ending) count as one together.
 EVIDENCE_SHARE = 0.5
 #: Texts that a site's parent counts for in the site's rate.
@@ -36,7 +41,7 @@ def _features(column: pa.Array) -> Iterator[np.ndarray]:
         part = data[offsets[first]: offsets[last]]
         starts, ends, at = word_spans(part, offsets[first: last + 1] - offsets[first])
         words = word_hashes(part, starts, ends)
-        heads = word_hashes(part, starts, np.minimum(ends, starts + 5)) ^ np.uint64(0x1111)
+        heads = word_hashes(part, starts, np.minimum(ends, starts + 6)) ^ np.uint64(0x1111)
         tails = word_hashes(part, np.maximum(starts, ends - 2), ends) ^ np.uint64(0x2222)
         capitals = np.concatenate([[0], np.cumsum((part >= 65) & (part <= 90))])
         for i, (low, high) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
@@ -74,7 +79,7 @@ def _learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray,
     top = (sample.select("text", "rejected").mapInArrow(_count, "feature long, texts long, rejected long")
            .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("rejected").alias("rejected"))
            .where(F.col("texts") >= LEAST_TEXTS).select("feature", F.log(rate / other).alias("weight"), sigma.alias("sigma"))
-           .where(F.col("sigma") >= LEAST_SIGMA).orderBy(F.desc("sigma"), "feature").limit(MAX_FEATURES).toPandas())
+           .where((F.col("sigma") >= LEAST_SIGMA) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc("sigma"), "feature").limit(MAX_FEATURES).toPandas())
     keys = top["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], top["weight"].to_numpy(float)[order], float(np.log((bad + 1.0) / (good + 1.0)))
@@ -86,7 +91,7 @@ def _weigh(keys: np.ndarray, weights: np.ndarray) -> Callable:
             evidence = []
             for features in _features(batch.column("text")):
                 at = np.minimum(np.searchsorted(keys, features), max(len(keys) - 1, 0))
-                evidence.append(EVIDENCE_SHARE * float(weights[at[keys[at] == features]].sum()) if len(keys) else 0.0)
+                evidence.append(NO_EVIDENCE + EVIDENCE_SHARE * float(weights[at[keys[at] == features]].sum() if len(keys) else 0.0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("host"), batch.column("path"), pa.array(evidence, pa.float64())],
                 ["doc_id", "host", "path", "evidence"])
