@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from reelsift.session import run_folder
 
 
+#: Shuffle files go as soon as a table is written, and whole texts reach Python workers a few at a time.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder, and read it back."""
     spark = df.sparkSession
     path = run_folder(spark, purpose)
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+    before = {key: spark.conf.get(key) for key in WRITE_CONF}
     try:
+        for key, value in WRITE_CONF.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
