@@ -116,9 +116,11 @@ def _shared(table: pa.Table) -> pa.Table:
     several[place[(keys & np.uint64(1)) == 1]] = True
     keep = several[place]
     keys, row = keys[keep] | np.uint64(1), row[keep]
-    cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
-    return pa.table({"block": table.column("block"),
-                     "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+    block = table.column("block").to_numpy()[row]
+    order = np.argsort(block, kind="stable")
+    blocks, cuts = np.unique(block[order], return_index=True)
+    parts = np.split(keys[order], cuts[1:]) if len(blocks) else []
+    return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array([x.tobytes() for x in parts], pa.binary())})
 
 
 def _gathered(buckets: int) -> Callable:
@@ -325,7 +327,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets = partitions_of(spark)
-    blocks = max(buckets, 2 * docs.rdd.getNumPartitions())
+    blocks = max(buckets, docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     packed = "block long, keys binary"
