@@ -83,7 +83,13 @@ def _anchors(buckets: int) -> Callable:
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])]) if len(key) else np.zeros(0, bool)
             at = np.flatnonzero(new)
             several = np.maximum.reduceat(row, at) != np.minimum.reduceat(row, at) if len(at) else np.zeros(0, bool)
-            yield from _packed(block[at], _bucket(key[at], buckets), key[at] - (~several).astype(np.uint64))
+            block, key = block[at], key[at] - (~several).astype(np.uint64)
+            bucket = _bucket(key, buckets)
+            order = np.argsort(bucket, kind="stable")  # by block within a bucket
+            present, cuts = np.unique(bucket[order], return_index=True)
+            pack = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cuts[1:])] if len(present) else [], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present, pa.int64()), pack(block.astype(np.int32)), pack(key)], ["bucket", "blocks", "keys"])
     return anchors
 
 
@@ -91,16 +97,6 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % buckets
 
 
-def _packed(block: np.ndarray, bucket: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.lexsort((bucket, block))
-    block, bucket, keys = block[order], bucket[order], keys[order]
-    cuts = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (bucket[1:] != bucket[:-1])])) if len(keys) else []
-    parts = [x.tobytes() for x in np.split(keys, cuts[1:])] if len(keys) else []
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(block[cuts] if len(keys) else [], pa.int64()), pa.array(bucket[cuts] if len(keys) else [], pa.int64()),
-         pa.array(parts, pa.binary())], ["block", "bucket", "keys"])
-
-
 def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All numbers packed in a binary column, and the row that each comes from."""
     parts = [np.frombuffer(x, kind) for x in column.to_pylist()]
@@ -110,13 +106,12 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
 
 def _shared(table: pa.Table) -> pa.Table:
     """Of a bucket's anchors, those that two documents have, for each block that has them."""
-    keys, row = _numbers(table.column("keys"), np.uint64)
+    keys, blocks = (_numbers(table.column(c), k)[0] for c, k in (("keys", np.uint64), ("blocks", np.int32)))
     _, place, times = np.unique(keys | np.uint64(1), return_inverse=True, return_counts=True)
     several = times > 1
     several[place[(keys & np.uint64(1)) == 1]] = True
     keep = several[place]
-    keys, row = keys[keep] | np.uint64(1), row[keep]
-    block = table.column("block").to_numpy()[row]
+    keys, block = keys[keep] | np.uint64(1), blocks[keep]
     order = np.argsort(block, kind="stable")
     blocks, cuts = np.unique(block[order], return_index=True)
     parts = np.split(keys[order], cuts[1:]) if len(blocks) else []
@@ -331,7 +326,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     packed = "block long, keys binary"
-    anchors = texts.select("text", "block").mapInArrow(_anchors(buckets), "block long, bucket long, keys binary")
+    anchors = texts.select("text", "block").mapInArrow(_anchors(buckets), "bucket long, blocks binary, keys binary")
     shared = stored(anchors.groupBy("bucket").applyInArrow(_shared, packed), "shared-anchors")
     stretches = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         _gathered(buckets), "bucket long, block long, content binary, owner binary, anchor binary, size binary, strings binary")
