@@ -30,9 +30,6 @@ MONEY_GROUPED = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
 PLAIN_WORD = r"\$\d+\.?\d*\s*[mb]illion"
 PLAIN_GROUPED = r"\$\d{1,3}(?:,\d{3})+"
 
-_MILLIONS = r"^\$\s*\d+\.?\d*\s*milli?on"
-_BILLIONS = r"^\$\s*\d+\.?\d*\s*billi?on"
-
 
 def collapse_money_range(c: Column) -> Column:
     """Replace ``$`` through the last range dash with ``$`` (``$10–12 million`` -> ``$12 million``).
@@ -56,17 +53,13 @@ def extract_money(c: Column) -> Column:
 def parse_money(token: Column) -> Column:
     """Convert an extracted amount to dollars as a double.
 
-    Word form: the number times 10^6 or 10^9 (floating point, so 8.2 million is
-    8199999.999999999).  Grouped form: commas dropped, a dot kept as a decimal
-    point; two dots make the text unparseable and give NULL.
+    The amount is a figure and perhaps a unit: the figure, without its commas, times the
+    unit's size.  A figure with two dots is no number and gives NULL.
     """
-    number = F.regexp_replace(token, F.lit(r"(?U)[$\s]|[a-zA-Z]"), F.lit("")).try_cast("double")
-    grouped = F.regexp_replace(F.regexp_replace(token, F.lit(r"[$,]"), F.lit("")),
-                               F.lit(r"(?U)^\s+|\s+$"), F.lit("")).try_cast("double")
-    return (F.when(token.rlike(_FLAGS_NOCASE + _MILLIONS), number * F.lit(1e6))
-            .when(token.rlike(_FLAGS_NOCASE + _BILLIONS), number * F.lit(1e9))
-            .when(token.rlike(f"{_FLAGS_NOCASE}^{MONEY_GROUPED}"), grouped)
-            .otherwise(F.lit(None).cast("double")))
+    figure = F.regexp_substr(token, F.lit(r"(?U)\d[\d,.]*"))
+    unit = F.lower(F.regexp_extract(token, r"(?iu)([mb])illi?on", 1))
+    size = F.when(unit == "m", F.lit(1e6)).when(unit == "b", F.lit(1e9)).otherwise(F.lit(1.0))
+    return F.replace(figure, F.lit(","), F.lit("")).try_cast("double") * size
 
 
 def money_value(text: Column, strip_footnotes: bool = False) -> Column:
