@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsift.plans import infobox as ib
 from reelsift.sources.schemas import INFOBOX_SCHEMA
 from reelsift.streaming.batch_tables import merged_per_key, read_batches, write_batch
+from reelsift.streaming.sources import table_stream
 
 KEPT_SCHEMA = "imdb_id string, ordinal bigint, record string"
 
@@ -16,12 +17,7 @@ KEPT_SCHEMA = "imdb_id string, ordinal bigint, record string"
 def infobox_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Scraped record files arriving in ``source_dir`` read as a stream."""
-    reader = spark.readStream.schema(INFOBOX_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return table_stream(spark, INFOBOX_SCHEMA, source_dir, file_glob, max_files_per_trigger)
 
 
 def start_infobox_dedupe(stream: DataFrame, target: str, quarantine: str, checkpoint: str,
