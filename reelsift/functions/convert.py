@@ -6,9 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Casts also take "5d", "NaN", "Infinity" and hexadecimal numbers, which no source means as numbers.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def to_number(c: Column, data_type: str) -> Column:
+    """Text in decimal notation as a number, anything else as NULL."""
+    return F.when(c.rlike(DECIMAL), c.try_cast(data_type))
+
+
 def to_number_or_zero(c: Column) -> Column:
     """Lenient numeric conversion: text that is not a number (or is empty) gives 0."""
-    return F.coalesce(c.try_cast("double"), F.lit(0.0))
+    return F.coalesce(to_number(c, "double"), F.lit(0.0))
 
 
 def flag_to_boolean(c: Column, true_text: str = "True") -> Column:
@@ -23,7 +32,7 @@ def strict_cast(c: Column, data_type: str, name: str, guard: Column | None = Non
     evaluate a projection before a later filter, so the condition that selects
     kept rows is repeated here and other rows give NULL instead of failing.
     """
-    converted = c.try_cast(data_type)
+    converted = to_number(c, data_type)
     checked = F.when(converted.isNull(),
                      F.raise_error(F.concat(F.lit(f"column {name}: not a {data_type}: "),
                                             F.coalesce(c, F.lit("NULL"))))
@@ -44,7 +53,7 @@ def conversion_check(checks: dict[str, tuple[Column, str]], guard: Column | None
     """
     out = F.lit(True)
     for name, (c, data_type) in reversed(list(checks.items())):
-        bad = c.try_cast(data_type).isNull()
+        bad = to_number(c, data_type).isNull()
         if guard is not None:
             bad = guard & bad
         out = F.when(bad, F.raise_error(F.concat(F.lit(f"column {name}: not a {data_type}: "),

@@ -13,6 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_single(text: Column) -> Column:
+    """Parse JSON text that is exactly one value; NULL if anything stands before or behind it.
+
+    The parser ignores what follows a value.  So the text is parsed as the first element of
+    an array whose last one is the text's own digest, which only a single value leaves second.
+    """
+    digest = F.md5(text)
+    parts = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(parts), lambda p: (F.size(p) == 2) & F.get(p, F.lit(1)).try_cast("string").eqNullSafe(digest))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
 def parse_object(text: Column) -> Column:
     """Parse JSON text into ``map<string, variant>``; NULL unless the text is one JSON object.
 
@@ -20,7 +32,7 @@ def parse_object(text: Column) -> Column:
     Duplicate keys keep their last value when the session allows duplicate keys
     (see ``reelsift.session.REQUIRED_CONF``).
     """
-    return F.try_parse_json(text).try_cast("map<string,variant>")
+    return parse_single(text).try_cast("map<string,variant>")
 
 
 def _schema(v: Column) -> Column:

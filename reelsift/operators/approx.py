@@ -18,11 +18,13 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, name: str = "est
     return df.agg(F.approx_count_distinct(F.col(col), rsd).alias(name))
 
 
-def approx_distinct_per_group(df: DataFrame, key: str, col: str, rsd: float = 0.02,
-                              name: str = "estimate") -> DataFrame:
-    """Per non-NULL ``key``, an estimate of distinct non-NULL ``col`` (0 when none)."""
+def approx_distinct_per_group(df: DataFrame, key: str, col: str, name: str = "estimate") -> DataFrame:
+    """Per non-NULL ``key``, an estimate of distinct non-NULL ``col`` (0 when none).
+
+    The sketch lists few values exactly and grows with them, so small groups are cheap and right.
+    """
     return (df.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.approx_count_distinct(F.col(col), rsd).alias(name)))
+              .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), F.lit(12))), F.lit(0)).alias(name)))
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float],

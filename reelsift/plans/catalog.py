@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.convert import conversion_check, flag_to_boolean, parse_iso_date
+from reelsift.functions.convert import conversion_check, flag_to_boolean, parse_iso_date, to_number
 
 # Catalog rows flagged with exactly this text are kept; adult films, null flags
 # and corrupt rows whose fields slid into the wrong columns all fall away.
@@ -26,20 +26,20 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     check = conversion_check({"id": (c("id"), "bigint"), "budget": (c("budget"), "bigint"),
                               "popularity": (c("popularity"), "double")}, guard=kept)
     return raw.filter(kept).filter(check).select(
-        c("id").try_cast("bigint").alias("id"),
+        to_number(c("id"), "bigint").alias("id"),
         c("belongs_to_collection"),
-        c("budget").try_cast("bigint").alias("budget"),
+        to_number(c("budget"), "bigint").alias("budget"),
         c("genres"), c("homepage"), c("imdb_id"), c("original_language"), c("original_title"),
         c("overview"),
-        c("popularity").try_cast("double").alias("popularity"),
+        to_number(c("popularity"), "double").alias("popularity"),
         c("poster_path"), c("production_companies"), c("production_countries"),
         parse_iso_date(c("release_date")).alias("release_date"),
-        c("revenue").try_cast("double").alias("revenue"),
-        c("runtime").try_cast("double").alias("runtime"),
+        to_number(c("revenue"), "double").alias("revenue"),
+        to_number(c("runtime"), "double").alias("runtime"),
         c("spoken_languages"), c("status"), c("tagline"), c("title"),
         flag_to_boolean(c("video")).alias("video"),
-        c("vote_average").try_cast("double").alias("vote_average"),
-        c("vote_count").try_cast("bigint").alias("vote_count"),
+        to_number(c("vote_average"), "double").alias("vote_average"),
+        to_number(c("vote_count"), "bigint").alias("vote_count"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.dates import extract_date_text, parse_mixed_date
 from reelsift.functions.durations import duration_minutes, extract_duration_parts
-from reelsift.functions.json_values import flatten_text, json_string, to_text_list
+from reelsift.functions.json_values import flatten_text, json_string, parse_single, to_text_list
 from reelsift.functions.money import collapse_money_range, extract_money, parse_money, strip_citations
 from reelsift.functions.text import extract_id
 from reelsift.operators.cleaning import dedupe_keep_first
@@ -48,7 +48,7 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     """
     apply_required_conf(raw.sparkSession)
     parsed = raw.select("ordinal", "source_file", "record",
-                        F.explode(F.array(F.try_parse_json(F.col("record")))).alias("v"))
+                        F.explode(F.array(parse_single(F.col("record")))).alias("v"))
     v = F.col("v")
     reason = (F.when(v.isNull(), F.lit("not_json"))
                .when(v.try_cast("map<string,variant>").isNotNull(), F.lit(None).cast("string"))

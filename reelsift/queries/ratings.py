@@ -128,7 +128,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film, a HyperLogLog estimate of its distinct raters."""
-    return approx.approx_distinct_per_group(_ratings(spark, data_dir), "movieId", "userId", 0.02, "raters_estimate")
+    return approx.approx_distinct_per_group(_ratings(spark, data_dir), "movieId", "userId", "raters_estimate")
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.functions.convert import epoch_to_timestamp, fill_zero_from, flag_to_boolean
+from reelsift.functions.convert import epoch_to_timestamp, fill_zero_from, flag_to_boolean, to_number
 from reelsift.functions.dates import release_date_value
 from reelsift.functions.durations import running_time_value
+from reelsift.functions.json_values import parse_object
 from reelsift.functions.money import money_value
 from reelsift.functions.text import extract_id
 
@@ -111,3 +112,15 @@ def test_epoch_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.datetime(1970, 1, 1), dt.datetime(2020, 9, 13, 12, 26, 40)]
+
+
+def test_only_a_single_json_object_parses(spark):
+    texts = ['{"a":1}', ' {"a":[1,2]} ', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', "[1]", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_object(F.col("t")).isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, True] + [False] * 7
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["12", "-1.5", " 3e2 ", ".5", "5d", "12f", "NaN", "Infinity", "0x1p3", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number(F.col("t"), "double").alias("n"))
+    assert [r.n for r in df.collect()] == [12.0, -1.5, 300.0, 0.5] + [None] * 7
