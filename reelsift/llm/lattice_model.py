@@ -154,15 +154,17 @@ def _expected(lattice: Lattice) -> Callable:
         for batch in batches:
             for word in batch["word"]:
                 lattice.expect(word, counts)
-        yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
     return expected
 
 
 def _word_scores(lattice: Lattice) -> Callable:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "c": batch["c"],
-                                "written": [lattice.log_probability(w) for w in batch["word"]]})
+            if len(batch):
+                yield pd.DataFrame({"word": batch["word"], "c": batch["c"],
+                                    "written": [lattice.log_probability(w) for w in batch["word"]]})
     return score
 
 

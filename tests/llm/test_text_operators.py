@@ -223,3 +223,5 @@ def test_empty_table(spark, docs):
     empty = docs.where("false")
     for operator in (similar_texts, passage_digests, judge_quality, personal_data_report, document_rates, mixed):
         assert operator(empty).count() == 0
+    if "TOKENIZER_DIR" in os.environ:
+        assert score_texts(empty, F.lit(False)).count() == token_digests(empty).count() == 0
