@@ -18,8 +18,8 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,10 @@ LONGEST_PIECE = 12
 LONGEST_WORD = 200
 #: How closely texts follow the corpus: as if each had seen so many of its words before.
 CORPUS_WEIGHT = 600.0
+#: Words are scored together up to so many characters, padding included.
+BLOCK_CHARACTERS = 1 << 15
+_BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
+_PIECE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _TABLE = "block long, doc_id long, held_out boolean, n_tokens long, places array<int>, place int, word string, n long"
 
 
@@ -78,8 +82,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.arange(size, dtype=np.int32)), pa.array(words, pa.string()), pa.array(n)], names)
 
 
+def _piece_hash(piece: str) -> int:
+    value = 0
+    for character in piece:
+        value = (value + ord(character) + 1) * int(_PIECE_BASE) % (1 << 64)
+    return value
+
+
 class Lattice:
-    """Subword weights over an existing vocabulary; a word ends with its own symbol."""
+    """Subword weights over an existing vocabulary; a word ends with its own symbol.
+
+    Words are handled many at a time, as columns of code points: the recursions go from
+    position to position, and each step is a few numpy passes over all words at once.
+    """
 
     START, END = "▁", "</w>"
 
@@ -88,54 +103,97 @@ class Lattice:
         total = [0.0, 0.0]
         for piece, w in weights.items():
             total[piece[0] == self.START] += w
+        self.pieces = list(weights)
         self.score = {piece: math.log(w / total[piece[0] == self.START]) for piece, w in weights.items()}
         self.unseen = math.log(1e-3 / total[0])
+        self.scores = np.array(list(self.score.values()))
+        self.place = {piece: i for i, piece in enumerate(self.pieces)}
+        written = [i for i, piece in enumerate(self.pieces) if piece != self.END and not _BYTE_PIECE.fullmatch(piece)]
+        hashes = np.array([_piece_hash(self.pieces[i]) for i in written], dtype=np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.places = hashes[order], np.array(written, dtype=np.int64)[order]
+        self.likely = np.zeros(1 << 18, dtype=bool)
+        self.likely[self.hashes >> np.uint64(46)] = True
+
+    def _columns(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Words of like length together: their places in the list, their lengths, and a column of code points each."""
+        sizes = np.array([len(w) for w in words], dtype=np.int64) + 1
+        order, first = np.argsort(-sizes, kind="stable"), 0
+        while first < len(order):
+            longest = int(sizes[order[first]])
+            rows = order[first: first + max(1, BLOCK_CHARACTERS // longest)]
+            text = np.array([self.START + words[i] for i in rows.tolist()], dtype=f"U{longest}")
+            yield rows, sizes[rows], text.view(np.uint32).reshape(len(rows), longest).T.astype(np.uint64)
+            first += len(rows)
 
-    def _arcs(self, word: str) -> list[list[tuple[int, float, str]]]:
-        """For each position, the pieces that end there, with their starts and scores."""
-        find, arcs = self.score.get, [[]]
-        for end in range(1, len(word) + 1):
-            here = []
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                piece = word[start:end]
-                if (score := find(piece)) is not None:
-                    here.append((start, score, piece))
-            if not here or here[-1][0] != end - 1:  # a character without a piece: its bytes
-                codes = [f"<0x{b:02X}>" for b in word[end - 1].encode("utf-8", "replace")]
-                here.append((end - 1, sum(find(c, self.unseen) for c in codes), "\n".join(codes)))
-            arcs.append(here)
-        return arcs
+    def _arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+        """By end, length and word: number and score of the piece there; a character without a piece is its bytes."""
+        count, width = codes.shape
+        numbers = np.full((count + 1, min(LONGEST_PIECE, count), width), -1, dtype=np.int64)
+        rolled = np.zeros_like(codes)
+        for size in range(1, numbers.shape[1] + 1):
+            rolled = (rolled[: count - size + 1] + codes[size - 1:] + np.uint64(1)) * _PIECE_BASE
+            hashes = rolled.ravel()
+            where = np.flatnonzero(self.likely[hashes >> np.uint64(46)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[where]), len(self.hashes) - 1)
+            sure = self.hashes[at] == hashes[where]
+            found = np.full(len(hashes), -1, dtype=np.int64)
+            found[where[sure]] = self.places[at[sure]]
+            numbers[size:, size - 1] = found.reshape(rolled.shape)
+        lone = numbers[1:, 0]
+        missing = lone < 0
+        characters, which = np.unique(codes[missing], return_inverse=True)
+        lone[missing] = len(self.pieces) + which
+        spelled = [[f"<0x{b:02X}>" for b in chr(c).encode("utf-8", "replace")] for c in characters.tolist()]
+        bytes_scores = [sum(self.score.get(b, self.unseen) for b in own) for own in spelled]
+        return numbers, np.concatenate([self.scores, bytes_scores, [-np.inf]])[numbers], spelled
 
     @staticmethod
-    def _forward(arcs: list) -> list[float]:
-        total = [0.0]
-        for here in arcs[1:]:
-            paths = [total[start] + score for start, score, _ in here]
-            top = max(paths)
-            total.append(top if len(paths) == 1 else top + math.log(sum([math.exp(p - top) for p in paths])))
+    def _forward(scores: np.ndarray) -> np.ndarray:
+        """Log probability of each word's first characters, by their number, over all segmentations."""
+        total = np.zeros((len(scores), scores.shape[2]))
+        for end in range(1, len(scores)):
+            reach = min(end, scores.shape[1])
+            paths = total[end - reach: end][::-1] + scores[end, :reach]
+            top = paths.max(axis=0)
+            total[end] = top + np.log(np.exp(paths - top).sum(axis=0))
         return total
 
-    def log_probability(self, word: str) -> float:
-        """Natural logarithm of the chance that the model writes ``word``, over all segmentations."""
-        if len(word) > LONGEST_WORD:
-            return sum(self.log_probability(word[i: i + LONGEST_WORD]) for i in range(0, len(word), LONGEST_WORD))
-        return self._forward(self._arcs(self.START + word))[-1] + self.score[self.END]
-
-    def expect(self, word: str, counts: dict[str, float]) -> None:
-        """Add the expected number of times that each piece is used in writing ``word``."""
-        if len(word) > LONGEST_WORD:
-            return
-        arcs = self._arcs(self.START + word)
-        before = self._forward(arcs)
-        share = [0.0] * len(before)  # chance that a segmentation has a border here
-        share[-1] = 1.0
-        for end in range(len(arcs) - 1, 0, -1):
-            for start, score, piece in arcs[end] if share[end] > 1e-9 else ():
-                p = share[end] * math.exp(before[start] + score - before[end])
-                share[start] += p
-                for part in piece.split("\n"):
-                    counts[part] += p
-        counts[self.END] += 1.0
+    def log_probabilities(self, words: Sequence[str]) -> np.ndarray:
+        """Natural logarithm of the chance that the model writes each word, over all segmentations."""
+        parts, owners = [], []
+        for i, word in enumerate(words):
+            for first in range(0, max(len(word), 1), LONGEST_WORD):
+                parts.append(word[first: first + LONGEST_WORD])
+                owners.append(i)
+        found = np.zeros(len(parts))
+        for rows, sizes, codes in self._columns(parts):
+            found[rows] = self._forward(self._arcs(codes)[1])[sizes, np.arange(len(rows))] + self.score[self.END]
+        return np.bincount(np.array(owners, dtype=np.int64), weights=found, minlength=len(words))
+
+    def expected_uses(self, words: Sequence[str]) -> np.ndarray:
+        """How often each piece is expected to be used in writing each of the words once; very long ones are left out."""
+        words = [w for w in words if len(w) <= LONGEST_WORD]
+        uses = np.zeros(len(self.pieces))
+        uses[self.place[self.END]] = len(words)
+        for rows, sizes, codes in self._columns(words):
+            numbers, scores, spelled = self._arcs(codes)
+            before = self._forward(scores)
+            share = np.zeros_like(before)  # chance that a segmentation has a border here
+            share[sizes, np.arange(len(rows))] = 1.0
+            chances = np.zeros_like(scores)
+            for end in range(len(scores) - 1, 0, -1):
+                reach = min(end, scores.shape[1])
+                chances[end, :reach] = share[end] * np.exp(before[end - reach: end][::-1] + scores[end, :reach] - before[end])
+                share[end - reach: end] += chances[end, :reach][::-1]
+            used = chances > 0
+            counts = np.bincount(numbers[used], weights=chances[used], minlength=len(uses) + len(spelled))
+            uses += counts[: len(uses)]
+            for own, n in zip(spelled, counts[len(uses):].tolist(), strict=True):
+                for code in own:
+                    if code in self.place:
+                        uses[self.place[code]] += n
+        return uses
 
 
 def vocabulary_weights(path: str) -> dict[str, float]:
@@ -150,12 +208,11 @@ def vocabulary_weights(path: str) -> dict[str, float]:
 
 def _expected(lattice: Lattice) -> Callable:
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, float] = defaultdict(float)
+        uses = np.zeros(len(lattice.pieces))
         for batch in batches:
-            for word in batch["word"]:
-                lattice.expect(word, counts)
-        if counts:
-            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+            uses += lattice.expected_uses(batch["word"].tolist())
+        if uses.any():
+            yield pd.DataFrame({"piece": lattice.pieces, "n": uses})
     return expected
 
 
@@ -164,7 +221,7 @@ def _word_scores(lattice: Lattice) -> Callable:
         for batch in batches:
             if len(batch):
                 yield pd.DataFrame({"word": batch["word"], "c": batch["c"],
-                                    "written": [lattice.log_probability(w) for w in batch["word"]]})
+                                    "written": lattice.log_probabilities(batch["word"].tolist())})
     return score
 
 

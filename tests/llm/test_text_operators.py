@@ -16,7 +16,7 @@ from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
 from reelsift.llm.domain_mixing import document_rates, mixed
 from reelsift.llm.embedding_duplicates import similar_vectors
 from reelsift.llm.jaccard_join import one_of_each, similar_texts
-from reelsift.llm.lattice_model import score_texts
+from reelsift.llm.lattice_model import Lattice, score_texts
 from reelsift.llm.personal_data import luhn, mod_97, personal_data_report, without_personal_data
 from reelsift.llm.quality_rules import judge_quality, keep_good_texts
 from reelsift.llm.repeated_passages import passage_digests, suffix_order
@@ -183,6 +183,41 @@ def test_lattice_scores(docs, rows):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_lattice_sums_over_all_segmentations():
+    """Compared with listing every way to cut a word; letters without a piece are written as bytes."""
+    weights = {"▁": 2.0, "▁a": 3.0, "▁ab": 1.0, "a": 4.0, "b": 2.0, "ab": 1.5, "bab": 0.5, "<0xC3>": 0.2, Lattice.END: 3.0}
+    lattice = Lattice(weights)
+
+    def cuts(text):
+        if not text:
+            yield 0.0, Counter()
+        for size in range(1, len(text) + 1):
+            piece = text[:size]
+            if piece in weights:
+                step, used = lattice.score[piece], Counter([piece])
+            elif size == 1:
+                codes = [f"<0x{b:02X}>" for b in piece.encode()]
+                step, used = sum(lattice.score.get(c, lattice.unseen) for c in codes), Counter(c for c in codes if c in weights)
+            else:
+                continue
+            for rest, others in cuts(text[size:]):
+                yield step + rest, used + others
+
+    words = ["a", "b", "abab", "babab", "aéb", "ab" * 5, "a\0", "é"]
+    uses = Counter()
+    for word, got in zip(words, lattice.log_probabilities(words), strict=True):
+        found = [(np.exp(score), used) for score, used in cuts("▁" + word)]
+        total = sum(p for p, _ in found)
+        assert got == pytest.approx(np.log(total) + lattice.score[Lattice.END])
+        for p, used in found:
+            for piece, n in used.items():
+                uses[piece] += n * p / total
+    uses[Lattice.END] = len(words)
+    assert lattice.expected_uses(words) == pytest.approx([uses[piece] for piece in weights])
+    assert lattice.log_probabilities(["ab" * 250])[0] == pytest.approx(lattice.log_probabilities(["ab" * 100, "ab" * 50]) @ [2, 1])
+    assert len(lattice.log_probabilities([])) == 0 and not lattice.expected_uses([]).any()
+
+
 def test_domain_rates_reach_their_targets(spark):
     """Made-up languages of one word list each; the smaller one is to reach half of all tokens."""
     rng = random.Random(1)
