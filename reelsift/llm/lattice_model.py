@@ -32,7 +32,7 @@ from reelsift.llm.stored import partitions_of, stored, text_or_empty
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 LEARNING_ROUNDS = 1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 #: A piece reaches over so many characters at most; longer ones of the vocabulary are not used.
 LONGEST_PIECE = 12
 #: Longer words are cut into parts of this length, each scored as a word, so that time stays linear.
@@ -46,11 +46,24 @@ _PIECE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _TABLE = "block long, doc_id long, held_out boolean, n_tokens long, places array<int>, place int, word string, n long"
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together until they fill a block, so that fewer blocks list the same word."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows for texts, with the places of their words in the block's list, and rows for that list."""
     names = ["block", "doc_id", "held_out", "n_tokens", "places", "place", "word", "n"]
     kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.string(), pa.int64()]
-    for batch in batches:
+    for batch in _gathered(batches):
         held = batch.column("held_out")
         data, offsets = text_bytes(batch.column("text"))
         for first, last in slices(offsets, BLOCK_BYTES):
@@ -285,8 +298,9 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
         weights = {piece: used.get(piece, 0.0) + 0.01 for piece in weights}
     scored = words.repartition(2 * partitions_of(docs.sparkSession), "word").mapInPandas(_word_scores(Lattice(weights)), "word string, c long, written double")
     spare = (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
-    returned = listed.select("block", "place", "word").join(scored, "word").select(
-        F.col("block").alias("of_block"), "place", "c", "written")
+    # Written out, so that the shuffle files of this join are gone before the texts are shuffled.
+    returned = stored(listed.select("block", "place", "word").join(scored, "word").select(
+        F.col("block").alias("of_block"), "place", "c", "written"), "returned-words")
     add = _sum_texts(float(seen[0] + ends), float(seen[1] + (ends > 0)), float(ends), spare)
     return texts.select("block", "doc_id", "held_out", "n_tokens", "places").groupBy("block").cogroup(
         returned.groupBy("of_block")).applyInArrow(
