@@ -134,26 +134,19 @@ def non_string_cells(df: DataFrame, key: str, rec: str = "rec") -> DataFrame:
     return df.filter(v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != "STRING"))
 
 
-def discover_keys(df: DataFrame, rec: str = "rec", max_keys: int = 10_000) -> list[str]:
-    """Distinct keys of all records, sorted; fails when there are more than ``max_keys``.
-
-    The result is schema-sized: one string per distinct key.
-    """
-    keys = (df.select(F.explode(F.map_keys(F.col(rec))).alias("key")).distinct()
-              .orderBy("key").limit(max_keys + 1).collect())
-    if len(keys) > max_keys:
-        raise ValueError(f"records hold more than {max_keys} distinct keys")
-    return [r.key for r in keys]
+def discover_keys(df: DataFrame, rec: str = "rec") -> list[str]:
+    """Distinct keys of all records, sorted: one string per column of the widened table."""
+    return [r.key for r in df.select(F.explode(F.map_keys(F.col(rec))).alias("key")).distinct().orderBy("key").collect()]
 
 
-def unique_column_names(keys: Sequence[str]) -> list[str]:
-    """Column names for keys, made distinct where keys differ only by letter case.
+def unique_column_names(keys: Sequence[str], others: Sequence[str] = ()) -> list[str]:
+    """Column names for keys, made distinct where keys differ only by letter case or equal one of ``others``.
 
     The first spelling keeps its name; later ones get the first free `` (n)``
     suffix, skipping names that other keys already hold.
     """
     taken = {k.lower() for k in keys}
-    assigned: set[str] = set()
+    assigned = {c.lower() for c in others}
     names = []
     for k in keys:
         name, n = k, 1
@@ -166,16 +159,17 @@ def unique_column_names(keys: Sequence[str]) -> list[str]:
 
 
 def records_to_table(df: DataFrame, rec: str = "rec", keys: Sequence[str] | None = None,
-                     keep: Sequence[str] = (), max_keys: int = 10_000) -> DataFrame:
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Widen records to one column per key; absent keys and JSON null become NULL.
 
-    Strings keep their text; every other value becomes compact JSON text.  Pass
+    Strings keep their text; every other value becomes compact JSON text.  A key
+    that equals a column of ``keep`` gets a numbered name, as in ``ordinal (2)``.  Pass
     ``keys`` to skip the discovery job.
     """
-    keys = list(keys) if keys is not None else discover_keys(df, rec, max_keys)
+    keys = list(keys) if keys is not None else discover_keys(df, rec)
     m = F.col(rec)
     cols = []
-    for key, name in zip(keys, unique_column_names(keys)):
+    for key, name in zip(keys, unique_column_names(keys, keep)):
         v = F.try_element_at(m, F.lit(key))
         text = (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
                  .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))

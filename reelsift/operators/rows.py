@@ -6,9 +6,10 @@ and only those are merged, so no step sorts or gathers the whole table.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,24 +52,39 @@ def with_file_order(df: DataFrame) -> DataFrame:
 def first_rows_in_file_order(df: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of a Parquet scan in file order, whatever the split of the files.
 
-    Only the first ``n`` files (by path) can hold them, unless some are empty,
-    so the scan is limited to those files and to their first ``n`` rows.
+    The rows are found on file name and position alone, over all files, so that
+    empty files in front do no harm; only their files are then read in full width.
     """
     cols = df.columns
-    hadoop_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path
-    files = [hadoop_path(f).toString() for f in sorted(df.inputFiles())[:n]]
-    ordered = with_file_order(df).filter(F.col("_file").isin(files) & (F.col("_row") < n))
+    places = df.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = {r._file for r in first_rows(places.filter(F.col("_row") < n), n, ["_file", "_row"]).collect()}
+    ordered = with_file_order(df).filter(F.col("_file").isin(*files) & (F.col("_row") < n))
     return first_rows(ordered, n, ["_file", "_row"]).select(*cols)
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``n`` rows drawn without replacement, repeatable for a seed however the input is split.
 
-    Each row gets a pseudo-random key hashed from the seed and its content; the
-    rows with the smallest keys win.  Equal rows get equal keys, so which copy
-    is taken never changes the output.
+    Every row, copies included, has the same chance: rows are drawn as if each
+    had a random key and the smallest keys won.  Equal rows are counted by a
+    digest first, and the smallest keys among ``m`` copies are drawn directly
+    (the gaps between sorted exponential keys are exponential, with rates
+    ``m``, ``m - 1``, ...), so no row is repeated to take part.  At most ``n``
+    digests reach the driver; the rows themselves are read in a second scan.
     """
     cols = df.columns
-    key = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols])
-    return (df.withColumn("_k", key).orderBy("_k", *[F.col(f"`{c}`") for c in cols])
-              .limit(n).drop("_k"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(cols)])), 256)
+
+    def gap(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_d", copy), 11) + F.lit(0.5)) * F.lit(2.0 ** -53)
+        return -F.log(uniform) / (F.col("_m") - copy)
+
+    counts = df.groupBy(digest.alias("_d")).agg(F.count(F.lit(1)).alias("_m"))
+    copies = counts.select("*", F.explode(F.sequence(F.lit(0), F.least(F.col("_m"), F.lit(n)).cast("int") - 1)).alias("_i"))
+    key = F.aggregate(F.sequence(F.lit(0), F.col("_i")), F.lit(0.0), lambda total, copy: total + gap(copy))
+    drawn = Counter(r._d for r in copies.select("_d", key.alias("_k")).orderBy("_k", "_d").limit(n).collect())
+    if not drawn:
+        return df.limit(0)
+    times = F.create_map(*[F.lit(x) for pair in drawn.items() for x in pair])
+    found = df.withColumn("_d", digest).filter(F.col("_d").isin(*drawn)).dropDuplicates(["_d"])
+    return found.withColumn("_i", F.explode(F.sequence(F.lit(1), times[F.col("_d")]))).select(*[F.col(f"`{c}`") for c in cols])

@@ -197,10 +197,13 @@ def _clean_columns() -> tuple[list, list, list]:
 
 
 def sparse_key_records(raw: DataFrame) -> DataFrame:
-    """Deduplicated, merged film records with the alternate-title keys replaced by one ``alt_titles`` key."""
+    """Deduplicated, merged film records with the alternate-title keys replaced by one ``alt_titles`` key.
+
+    A record's own ``alt_titles`` key counts as that key too.
+    """
     d = fold_keys(deduped_films(raw), cfg.ALT_TITLE_KEYS, "alt_titles", "rec")
     marker = F.create_map(F.lit("alt_titles"), F.parse_json(F.lit("{}")))
-    return d.withColumn("rec", F.when(F.col("alt_titles").isNotNull(), F.map_concat("rec", marker))
+    return d.withColumn("rec", F.when(F.col("alt_titles").isNotNull(), F.map_concat(F.map_filter("rec", lambda k, v: k != "alt_titles"), marker))
                                  .otherwise(F.col("rec")))
 
 

@@ -33,6 +33,12 @@ def wiki_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _join(spark, data_dir)
 
 
+def missing_scraped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched films whose scrape gives no usable release date, with the catalog's date."""
+    return _join(spark, data_dir).filter(F.col("release_date_wiki").isNull()).select(
+        "imdb_id", "ordinal", "kaggle_id", "title_wiki", "title_kaggle", "release_date_kaggle")
+
+
 def reconcile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column movies table: joined, bad matches dropped, zeros back-filled."""
     return _movies(spark, data_dir)

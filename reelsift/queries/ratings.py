@@ -34,6 +34,11 @@ def ratings_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.ratings_with_times(_ratings(spark, data_dir))
 
 
+def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each film: what is left after re-ratings and repeated loads."""
+    return rp.latest_ratings(_ratings(spark, data_dir))
+
+
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per film and rating value, in long form."""
     return rp.rating_value_counts(_ratings(spark, data_dir))

@@ -41,11 +41,14 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False,
     """Read scraped records from JSON files as ``(ordinal, source_file, record)``.
 
     A file holding one JSON array is read whole by one task (an array cannot be
-    split), then exploded with each element's position as ``ordinal``; with
+    split), then exploded with each element's position as ``ordinal``.  A file
+    that does not parse as one array, or is too large to, fails the read.  With
     several files, ordinals are offset per file so they stay unique and keep
     file order.  For large inputs prefer JSON Lines (``lines=True``), which
     splits across tasks; its rows carry no position, so ``order_field`` must
-    name a numeric field of each record that gives input order.
+    name a numeric field of each record that gives input order.  Lines without
+    that field, malformed ones included, are kept behind all others, ordered by
+    their text, so that later steps can set them aside.
     """
     apply_required_conf(spark)
     if lines:
@@ -54,12 +57,14 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False,
         raw = spark.read.text(path).select(F.col("value").alias("record"),
                                            F.col("_metadata.file_path").alias("source_file"))
         order = F.try_variant_get(F.try_parse_json("record"), f"$.{order_field}", "bigint")
-        return raw.select(order.alias("ordinal"), "source_file", "record").filter(F.col("ordinal").isNotNull())
+        behind = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("record"), 2)
+        return raw.select(F.coalesce(order, behind).alias("ordinal"), "source_file", "record")
     whole = spark.read.text(path, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_path").alias("source_file"))
     files = sorted(r.source_file for r in whole.select("source_file").distinct().collect())
     file_index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-    arr = F.try_parse_json("value").try_cast("array<variant>")
+    arr = F.coalesce(F.try_parse_json("value").try_cast("array<variant>"), F.raise_error(F.concat(
+        F.lit("not one JSON array, or too large for one (use JSON Lines): "), "source_file")).cast("array<variant>"))
     exploded = whole.select("source_file", F.posexplode(arr).alias("pos", "item"))
     return exploded.select(
         ((file_index[F.col("source_file")].cast("bigint") * F.lit(1 << 32)) + F.col("pos")).alias("ordinal"),
@@ -85,7 +90,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = RATING
     """Read a large numeric CSV with a declared schema; plain CSV splits across many tasks.
 
     The header must name the schema's columns in order, which is checked
-    instead of silently reading columns by position.
+    instead of silently reading columns by position.  A field that does not fit
+    its type fails the read; an empty one is NULL.
     """
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-                 .option("mode", "PERMISSIVE").csv(path))
+                 .option("mode", "FAILFAST").csv(path))
