@@ -8,13 +8,12 @@ similarity t, then, with all sets sorted alike, they share one of the first
    and sizes into one group.
 2. Shingles that many texts share sort last, which keeps them out of most prefixes.
    The order changes only the amount of work, never the result.
-3. All groups that hold a prefix shingle meet under the smallest group holding it.
-   A pair of groups there is dropped if sizes or parity sketches rule it out; this
-   never drops a similar pair.
-4. The groups that remain are expanded to their members, whose full shingle sets are
-   compared exactly.
+3. The members of all groups that hold a prefix shingle meet under the smallest group
+   holding it.  A pair of members there is dropped if sizes or parity sketches rule it
+   out; this never drops a similar pair.
+4. The full shingle sets of the members that remain are compared exactly.
 
-A meeting of more than ``BLOCK`` groups is split into blocks, and each pair of blocks
+A meeting of more than ``BLOCK`` members is split into blocks, and each pair of blocks
 is a unit of work of its own, so no task holds an unbounded group.
 """
 
@@ -152,11 +151,11 @@ def _close_pairs(unit: np.ndarray, size: np.ndarray, sketch: list[bytes], percen
 def _near_some(percent: int) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_units(batches):
-            near = table.column("members").to_numpy() > 1
+            near = np.zeros(table.num_rows, dtype=bool)
             sketch = table.column("sketch").to_pylist()
             for a, b in _close_pairs(table.column("unit").to_numpy(), table.column("n_shingles").to_numpy(), sketch, percent):
                 near[a] = near[b] = True
-            yield from table.filter(pa.array(near)).select(["unit", "group_id"]).to_batches()
+            yield from table.filter(pa.array(near)).select(["unit", "doc_id"]).to_batches()
     return keep
 
 
@@ -210,22 +209,19 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     classes = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.first("prefix_key").alias("prefix_key")), "classes")
     groups = classes.groupBy("prefix_key").agg(F.min("class_id").alias("group_id"), F.count("*").alias("members"))
-    held = (signed.select(F.col("doc_id").alias("group_id"), "n_shingles", "prefix", "sketch")
-            .join(groups.select("group_id", "members"), "group_id"))
+    held = signed.select(F.col("doc_id").alias("group_id"), "prefix").join(groups, "group_id")
     postings = held.select("group_id", "members", F.explode("prefix").alias("shingle"))
     hosts = (postings.groupBy("shingle").agg(F.min("group_id").alias("host"), F.sum("members").alias("n"))
              .where("n > 1").select("shingle", "host"))
-    meetings = stored(postings.join(hosts, "shingle").select("host", "group_id").distinct(), "meetings")
-    units = work_units(meetings, "host", "group_id", BLOCK).select("unit", "group_id")
-    sized = held.select("group_id", "members", "n_shingles", "sketch")
-    near = stored(by_unit(units.join(sized, "group_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, group_id long"), "near")
-
-    members = (classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id"))
-               .join(near, "group_id").select("unit", "doc_id"))
-    sets = (docs.join(near.select(F.col("group_id")).distinct().join(
-        classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id")), "group_id")
-        .select("doc_id"), "doc_id", "left_semi").mapInArrow(_unit_shingles(width), "doc_id long, shingles binary"))
-    full = members.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id").join(sets, "doc_id")
+    members = classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id"))
+    meetings = stored(postings.join(hosts, "shingle").select("host", "group_id").distinct()
+                      .join(members, "group_id").select("host", "doc_id"), "meetings")
+    units = work_units(meetings, "host", "doc_id", BLOCK).select("unit", "doc_id")
+    sized = signed.select("doc_id", "n_shingles", "sketch")
+    near = stored(by_unit(units.join(sized, "doc_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, doc_id long"), "near")
+
+    sets = docs.join(near.select("doc_id"), "doc_id", "left_semi").mapInArrow(_unit_shingles(width), "doc_id long, shingles binary")
+    full = near.join(sized, "doc_id").join(sets, "doc_id")
     links = by_unit(full, "n_shingles").mapInArrow(_links(percent), "a long, b long")
     linked = components(links).withColumnRenamed("node", "class_id")
     labels = classes.join(linked, "class_id", "left").select("set_key", F.coalesce("component_id", "class_id").alias("component_id"))

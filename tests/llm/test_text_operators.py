@@ -9,10 +9,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelsift.llm import jaccard_join
 from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
+from reelsift.llm.byte_words import shingles
 from reelsift.llm.domain_mixing import document_rates, mixed
 from reelsift.llm.embedding_duplicates import similar_vectors
 from reelsift.llm.jaccard_join import one_of_each, similar_texts
@@ -21,6 +24,7 @@ from reelsift.llm.personal_data import luhn, mod_97, personal_data_report, witho
 from reelsift.llm.quality_rules import judge_quality, keep_good_texts
 from reelsift.llm.repeated_passages import passage_digests, suffix_order
 from reelsift.llm.site_classifier import classify_quality
+from reelsift.llm.units import by_unit
 from reelsift.llm.url_templates import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +84,31 @@ def test_similar_texts_are_grouped_exactly(docs, rows, width, percent):
         assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_members_of_one_group_are_compared_in_bounded_units(spark, monkeypatch):
+    """Made-up texts from one template: all words are frequent, so many texts share their size and prefix."""
+    slots, sizes = 10, []
+    fixed = " ".join(f"w{i}" for i in range(100))
+    texts = [(i, fixed + "".join(f" s{k}{i >> k & 1}" for k in range(slots))) for i in range(1 << slots)]
+
+    def recorded(df, *order):
+        sizes.append(df.groupBy("unit").count().agg(F.max("count")).first()[0])
+        return by_unit(df, *order)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK", 32)
+    monkeypatch.setattr(jaccard_join, "by_unit", recorded)
+    got = by_id(similar_texts(spark.createDataFrame(texts, "doc_id long, text string"), width=1, percent=90))
+    assert {r.component_id for r in got.values()} == {0} and len(got) == len(texts)
+    assert len(sizes) == 2 and max(sizes) <= 4 * 32
+
+
+def test_a_text_is_linked_to_any_member_of_a_group(spark):
+    """Made-up texts: the first two share size and prefix but little else, and the third is close to the second only."""
+    words = sorted((f"w{i}" for i in range(200)), key=lambda w: next(shingles(pa.array([w]), 1))[0])
+    texts = [words[:80] + words[100:120], words[:80] + words[120:140], words[1:80] + words[120:140] + words[150:151]]
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    assert {i: r.component_id for i, r in by_id(similar_texts(docs, width=1, percent=90)).items()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_repeated_passages_match_a_scan_of_all_strings(docs, rows):
     seen, got = set(), by_id(passage_digests(docs))
     for i, text, *_ in sorted(rows):
