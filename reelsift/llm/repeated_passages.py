@@ -12,8 +12,11 @@ grams, so equal windows have equal anchors, wherever they stand:
    decides.
 3. The answers return to the documents, which drop what was found.
 
-Documents are handled in blocks, and equal stretches of a block travel once, so a passage
-that a third of all documents share costs one stretch for each block.
+Documents are handled in blocks, and equal stretches of a block travel once, so the inside
+of a passage that a third of all documents share costs one stretch for each block.  At its
+edges stretches reach into each document's own text and all differ.  Anchors with more than
+``LARGEST_ANCHOR`` stretches are therefore divided: each of their windows meets its equals
+by its own hash, so no task gets all stretches of such an anchor.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from reelsift.llm.stored import partitions_of, stored, text_or_empty
 LENGTH, GRAM = 50, 16
 _SPREAD = LENGTH - GRAM + 1  # grams in a window, and so windows of one stretch at most
 _SORTED_BYTES = 1 << 21
+#: Anchors with more distinct stretches are divided into their windows.
+LARGEST_ANCHOR = 1 << 14
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,6 +64,17 @@ def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.searchsorted(bounds, starts, side="right") - 1, starts, ends, grams[anchor[starts]]
 
 
+def _divided(text: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches, those of ``large`` anchors cut into single windows, and which ones were cut."""
+    if not len(large):
+        return text, start, end, key, np.zeros(len(key), bool)
+    cut = np.isin(key | np.uint64(1), large)
+    n = np.where(cut, end - start + 1, 1)
+    at = np.repeat(np.arange(len(n)), n)
+    start = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
+    return text[at], start, np.where(cut[at], start, end[at]), key[at], cut[at]
+
+
 def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices of the column: first and last row, bytes, and offsets of the texts in them."""
     data, offsets = text_bytes(column)
@@ -68,28 +84,37 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 def _anchors(buckets: int) -> Callable:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors of each block of documents, packed by bucket; the lowest bit tells that two documents have it."""
+        """Anchors of each block of documents, packed by bucket; the lowest bit tells that two documents have it.
+
+        ``stretches`` adds up to the number of distinct stretches that a batch has at an anchor.
+        """
         for batch in batches:
             own_block = batch.column("block").to_numpy()
-            rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            rows, keys, contents = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for first, _, data, bounds in _texts(batch.column("text")):
-                text, _, _, key = _stretches(data, bounds)
+                text, start, end, key = _stretches(data, bounds)
                 rows.append(text + first)
                 keys.append(key | np.uint64(1))
+                contents.append(word_hashes(data, start, end + LENGTH, EXACT_VALUE))
             row, key = np.concatenate(rows), np.concatenate(keys)
+            _, one = np.unique(np.concatenate(contents), return_index=True)
+            _, distinct = np.unique(key[one], return_counts=True)
             order = np.lexsort((row, key, own_block[row]))
             row, key = row[order], key[order]
             block = own_block[row]
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])]) if len(key) else np.zeros(0, bool)
             at = np.flatnonzero(new)
             several = np.maximum.reduceat(row, at) != np.minimum.reduceat(row, at) if len(at) else np.zeros(0, bool)
+            stretches = np.zeros(len(at), np.int32)
+            stretches[np.unique(key[at], return_index=True)[1]] = distinct
             block, key = block[at], key[at] - (~several).astype(np.uint64)
             bucket = _bucket(key, buckets)
             order = np.argsort(bucket, kind="stable")  # by block within a bucket
             present, cuts = np.unique(bucket[order], return_index=True)
             pack = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cuts[1:])] if len(present) else [], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(present, pa.int64()), pack(block.astype(np.int32)), pack(key)], ["bucket", "blocks", "keys"])
+                [pa.array(present, pa.int64()), pack(block.astype(np.int32)), pack(key), pack(stretches)],
+                ["bucket", "blocks", "keys", "stretches"])
     return anchors
 
 
@@ -104,32 +129,37 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([np.zeros(0, kind), *parts]), np.repeat(np.arange(len(parts)), sizes)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of a bucket's anchors, those that two documents have, for each block that has them."""
-    keys, blocks = (_numbers(table.column(c), k)[0] for c, k in (("keys", np.uint64), ("blocks", np.int32)))
+def _shared(table: pa.Table, largest: int) -> pa.Table:
+    """Of a bucket's anchors, those that two documents have, for each block that has them, and the large ones among them."""
+    keys, blocks, stretches = (
+        _numbers(table.column(c), k)[0] for c, k in (("keys", np.uint64), ("blocks", np.int32), ("stretches", np.int32)))
     _, place, times = np.unique(keys | np.uint64(1), return_inverse=True, return_counts=True)
     several = times > 1
     several[place[(keys & np.uint64(1)) == 1]] = True
     keep = several[place]
+    large = (np.bincount(place, weights=stretches, minlength=len(times)) > largest)[place][keep]
     keys, block = keys[keep] | np.uint64(1), blocks[keep]
     order = np.argsort(block, kind="stable")
     blocks, cuts = np.unique(block[order], return_index=True)
-    parts = np.split(keys[order], cuts[1:]) if len(blocks) else []
-    return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array([x.tobytes() for x in parts], pa.binary())})
+    parts, marks = (np.split(x[order], cuts[1:]) if len(blocks) else [] for x in (keys, large))
+    return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array([x.tobytes() for x in parts], pa.binary()),
+                     "large": pa.array([x[m].tobytes() for x, m in zip(parts, marks, strict=True)], pa.binary())})
 
 
 def _gathered(buckets: int) -> Callable:
     def gathered(texts: pa.Table, shared: pa.Table) -> pa.Table:
         """The distinct stretches of a block at shared anchors, with the smallest document id that has each."""
-        wanted = np.unique(_numbers(shared.column("keys"), np.uint64)[0])
+        wanted, large = (np.unique(_numbers(shared.column(c), np.uint64)[0]) for c in ("keys", "large"))
         ids = texts.column("doc_id").to_numpy()
         found: list[tuple] = []
         for first, _, data, bounds in _texts(texts.column("text").combine_chunks()) if len(wanted) else ():
             text, start, end, key = _stretches(data, bounds)
             key |= np.uint64(1)
             some = wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key
-            text, start, end, key = text[some], start[some], end[some] + LENGTH, key[some]
+            text, start, end, key, cut = _divided(text[some], start[some], end[some], key[some], large)
+            end = end + LENGTH
             content = word_hashes(data, start, end, EXACT_VALUE)
+            key = np.where(cut, content | np.uint64(1), key)
             raw = data.tobytes()
             found.append((content, ids[first + text], key, end - start,
                           np.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], object)))
@@ -276,9 +306,10 @@ def _cleaned(texts: pa.Table, answers: pa.Table) -> pa.Table:
     bits = bits[where]
     ids = texts.column("doc_id").to_numpy()
     column = texts.column("text").combine_chunks()
+    large = np.unique(_numbers(answers.column("large"), np.uint64)[0])
     parts = []
     for first, _, data, bounds in _texts(column):
-        text, start, end, _ = _stretches(data, bounds)
+        text, start, end, _, _ = _divided(*_stretches(data, bounds), large)
         parts.append((word_hashes(data, start, end + LENGTH, EXACT_VALUE), text + first, start, end))
     content = np.concatenate([np.zeros(0, np.uint64), *[p[0] for p in parts]])
     owners = ids[np.concatenate([np.zeros(0, np.int64), *[p[1] for p in parts]])]
@@ -325,12 +356,15 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = max(buckets, docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    packed = "block long, keys binary"
-    anchors = texts.select("text", "block").mapInArrow(_anchors(buckets), "bucket long, blocks binary, keys binary")
-    shared = stored(anchors.groupBy("bucket").applyInArrow(_shared, packed), "shared-anchors")
+    largest, packed = LARGEST_ANCHOR, "block long, keys binary, large binary"
+    anchors = texts.select("text", "block").mapInArrow(_anchors(buckets), "bucket long, blocks binary, keys binary, stretches binary")
+    shared = stored(anchors.groupBy("bucket").applyInArrow(lambda table: _shared(table, largest), packed), "shared-anchors")
     stretches = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         _gathered(buckets), "bucket long, block long, content binary, owner binary, anchor binary, size binary, strings binary")
     answers = stored(stretches.groupBy("bucket").applyInArrow(_seen_earlier, "block long, content binary, seen binary"), "earlier-passages")
+    none = F.lit(b"")
+    answers = answers.withColumn("large", none).unionByName(
+        shared.where("length(large) > 0").select("block", none.alias("content"), none.alias("seen"), "large"))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

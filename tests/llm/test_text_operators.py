@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.llm import jaccard_join
+from reelsift.llm import jaccard_join, repeated_passages
 from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
 from reelsift.llm.byte_words import shingles
 from reelsift.llm.domain_mixing import document_rates, mixed
@@ -109,7 +109,9 @@ def test_a_text_is_linked_to_any_member_of_a_group(spark):
     assert {i: r.component_id for i, r in by_id(similar_texts(docs, width=1, percent=90)).items()} == {0: 0, 1: 1, 2: 1}
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(docs, rows):
+@pytest.mark.parametrize("largest", [repeated_passages.LARGEST_ANCHOR, 2])
+def test_repeated_passages_match_a_scan_of_all_strings(docs, rows, monkeypatch, largest):
+    monkeypatch.setattr(repeated_passages, "LARGEST_ANCHOR", largest)
     seen, got = set(), by_id(passage_digests(docs))
     for i, text, *_ in sorted(rows):
         data = (text or "").encode()
@@ -124,6 +126,22 @@ def test_repeated_passages_match_a_scan_of_all_strings(docs, rows):
         assert tuple(got[i]) == (i, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_the_edges_of_a_common_passage_are_spread_over_buckets():
+    """Made-up texts of random letters around one passage: without division, its two edges fill one bucket each."""
+    rng, buckets = random.Random(4), 16
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = letters(60)
+    texts = pa.table({"doc_id": range(600), "text": [letters(60) + passage + letters(60) for _ in range(600)], "block": [0] * 600})
+    anchors = pa.Table.from_batches(repeated_passages._anchors(buckets)(texts.to_batches()))
+
+    def largest_part(largest):
+        sizes = [len(x) for x in repeated_passages._gathered(buckets)(
+            texts, repeated_passages._shared(anchors, largest)).column("strings").to_pylist()]
+        return max(sizes) / sum(sizes)
+
+    assert largest_part(10**9) > 0.3 and largest_part(100) < 0.1
+
+
 @pytest.mark.parametrize("letters", [1, 2, 40])
 def test_suffix_order(letters):
     text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
