@@ -125,8 +125,8 @@ def _verify(least: float) -> Callable:
             unit, code, ids, copies, block, across = (
                 table.column(c).to_numpy() for c in ("unit", "code", "vec_id", "copies", "block", "across"))
             links, joined = np.zeros(len(ids), np.int64), Forest()
-            for rows, vectors in _usable(table.column("vector").combine_chunks()).values():
-                vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            for rows, given in _usable(table.column("vector").combine_chunks()).values():
+                vectors = given / np.linalg.norm(given, axis=1, keepdims=True)
                 close = [np.concatenate(side) for side in zip(*_close_pairs(unit[rows], vectors, least), strict=True)]
                 if not close:
                     continue
@@ -134,7 +134,7 @@ def _verify(least: float) -> Callable:
                 right = (block[rows[x]] != block[rows[y]]) == across[rows[x]]
                 x, y = x[right], y[right]
                 used, place = np.unique(np.concatenate([x, y]), return_inverse=True)
-                codes = bucket_codes(vectors[used])
+                codes = bucket_codes(given[used])  # as for the stored codes: rounding decides between tied axes
                 for first in range(0, len(x), 1 << 14):
                     part = slice(first, first + (1 << 14))
                     shared = _first_shared(codes[place[: len(x)][part]], codes[place[len(x):][part]])

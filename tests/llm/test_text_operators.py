@@ -216,6 +216,19 @@ def test_similar_vectors_match_all_pairs(spark):
     assert {i: tuple(r)[1:] for i, r in got.items()} == {i: (degree[i], want[i], want[i] == i) for i in range(len(vectors))}
 
 
+def test_similar_vectors_of_small_integers(spark):
+    """Made-up vectors of zeros and ones, whose rotations often have tied axes."""
+    rng = np.random.default_rng(6)
+    first = rng.integers(0, 2, (600, 64))
+    second = first ^ (rng.random((600, 64)) < 0.03)
+    vectors = np.concatenate([first, second]).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.9).sum(axis=1) - 1
+    docs = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = by_id(similar_vectors(docs), "vec_id")
+    assert [got[i].n_links for i in range(len(vectors))] == want.tolist()
+
+
 def test_lattice_scores(docs, rows):
     pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
