@@ -33,13 +33,9 @@ from reelsift.llm.stored import partitions_of, stored, text_or_empty
 VOCABULARY_FILE = "piece_bpe_32k.model"
 LEARNING_ROUNDS = 1
 BLOCK_BYTES = 12 << 20
-#: A piece reaches over so many characters at most; longer ones of the vocabulary are not used.
-LONGEST_PIECE = 12
-#: Longer words are cut into parts of this length, each scored as a word, so that time stays linear.
-LONGEST_WORD = 200
 #: How closely texts follow the corpus: as if each had seen so many of its words before.
 CORPUS_WEIGHT = 600.0
-#: Words are scored together up to so many characters, padding included.
+#: Words are scored together up to so many characters, padding included; longer words take several steps.
 BLOCK_CHARACTERS = 1 << 15
 _BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
 _PIECE_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -124,6 +120,7 @@ class Lattice:
         written = [i for i, piece in enumerate(self.pieces) if piece != self.END and not _BYTE_PIECE.fullmatch(piece)]
         hashes = np.array([_piece_hash(self.pieces[i]) for i in written], dtype=np.uint64)
         order = np.argsort(hashes)
+        self.longest = max((len(self.pieces[i]) for i in written), default=1)
         self.hashes, self.places = hashes[order], np.array(written, dtype=np.int64)[order]
         self.likely = np.zeros(1 << 18, dtype=bool)
         self.likely[self.hashes >> np.uint64(46)] = True
@@ -139,10 +136,15 @@ class Lattice:
             yield rows, sizes[rows], text.view(np.uint32).reshape(len(rows), longest).T.astype(np.uint64)
             first += len(rows)
 
-    def _arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-        """By end, length and word: number and score of the piece there; a character without a piece is its bytes."""
+    def _arcs(self, codes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+        """By end, length and word: number and score of the piece there; a character without a piece is its bytes.
+
+        The ends are those of one step: up to BLOCK_CHARACTERS behind ``first``.  Pieces may start before it.
+        """
+        begin = max(0, first - self.longest + 1)
+        codes = codes[begin: first + BLOCK_CHARACTERS]
         count, width = codes.shape
-        numbers = np.full((count + 1, min(LONGEST_PIECE, count), width), -1, dtype=np.int64)
+        numbers = np.full((count + 1, min(self.longest, count), width), -1, dtype=np.int64)
         rolled = np.zeros_like(codes)
         for size in range(1, numbers.shape[1] + 1):
             rolled = (rolled[: count - size + 1] + codes[size - 1:] + np.uint64(1)) * _PIECE_BASE
@@ -159,53 +161,52 @@ class Lattice:
         lone[missing] = len(self.pieces) + which
         spelled = [[f"<0x{b:02X}>" for b in chr(c).encode("utf-8", "replace")] for c in characters.tolist()]
         bytes_scores = [sum(self.score.get(b, self.unseen) for b in own) for own in spelled]
+        numbers = numbers[first - begin:]
         return numbers, np.concatenate([self.scores, bytes_scores, [-np.inf]])[numbers], spelled
 
-    @staticmethod
-    def _forward(scores: np.ndarray) -> np.ndarray:
-        """Log probability of each word's first characters, by their number, over all segmentations."""
-        total = np.zeros((len(scores), scores.shape[2]))
-        for end in range(1, len(scores)):
-            reach = min(end, scores.shape[1])
-            paths = total[end - reach: end][::-1] + scores[end, :reach]
-            top = paths.max(axis=0)
-            total[end] = top + np.log(np.exp(paths - top).sum(axis=0))
-        return total
+    def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Log probability of each word's first characters, by their number, over all segmentations; and the last step's arcs."""
+        total = np.zeros((len(codes) + 1, codes.shape[1]))
+        for first in range(0, len(codes), BLOCK_CHARACTERS):
+            arcs = self._arcs(codes, first)
+            for end, scores in enumerate(arcs[1][1:], first + 1):
+                reach = min(end, len(scores))
+                paths = total[end - reach: end][::-1] + scores[:reach]
+                top = paths.max(axis=0)
+                total[end] = top + np.log(np.exp(paths - top).sum(axis=0))
+        return total, arcs
 
     def log_probabilities(self, words: Sequence[str]) -> np.ndarray:
         """Natural logarithm of the chance that the model writes each word, over all segmentations."""
-        parts, owners = [], []
-        for i, word in enumerate(words):
-            for first in range(0, max(len(word), 1), LONGEST_WORD):
-                parts.append(word[first: first + LONGEST_WORD])
-                owners.append(i)
-        found = np.zeros(len(parts))
-        for rows, sizes, codes in self._columns(parts):
-            found[rows] = self._forward(self._arcs(codes)[1])[sizes, np.arange(len(rows))] + self.score[self.END]
-        return np.bincount(np.array(owners, dtype=np.int64), weights=found, minlength=len(words))
+        found = np.zeros(len(words))
+        for rows, sizes, codes in self._columns(words):
+            found[rows] = self._forward(codes)[0][sizes, np.arange(len(rows))] + self.score[self.END]
+        return found
 
     def expected_uses(self, words: Sequence[str]) -> np.ndarray:
-        """How often each piece is expected to be used in writing each of the words once; very long ones are left out."""
-        words = [w for w in words if len(w) <= LONGEST_WORD]
+        """How often each piece is expected to be used in writing each of the words once."""
         uses = np.zeros(len(self.pieces))
         uses[self.place[self.END]] = len(words)
         for rows, sizes, codes in self._columns(words):
-            numbers, scores, spelled = self._arcs(codes)
-            before = self._forward(scores)
+            before, arcs = self._forward(codes)
             share = np.zeros_like(before)  # chance that a segmentation has a border here
             share[sizes, np.arange(len(rows))] = 1.0
-            chances = np.zeros_like(scores)
-            for end in range(len(scores) - 1, 0, -1):
-                reach = min(end, scores.shape[1])
-                chances[end, :reach] = share[end] * np.exp(before[end - reach: end][::-1] + scores[end, :reach] - before[end])
-                share[end - reach: end] += chances[end, :reach][::-1]
-            used = chances > 0
-            counts = np.bincount(numbers[used], weights=chances[used], minlength=len(uses) + len(spelled))
-            uses += counts[: len(uses)]
-            for own, n in zip(spelled, counts[len(uses):].tolist(), strict=True):
-                for code in own:
-                    if code in self.place:
-                        uses[self.place[code]] += n
+            for first in reversed(range(0, len(codes), BLOCK_CHARACTERS)):
+                numbers, scores, spelled = arcs or self._arcs(codes, first)
+                arcs = None
+                chances = np.zeros_like(scores)
+                for step in range(len(scores) - 1, 0, -1):
+                    end = first + step
+                    reach = min(end, scores.shape[1])
+                    chances[step, :reach] = share[end] * np.exp(before[end - reach: end][::-1] + scores[step, :reach] - before[end])
+                    share[end - reach: end] += chances[step, :reach][::-1]
+                used = chances > 0
+                counts = np.bincount(numbers[used], weights=chances[used], minlength=len(uses) + len(spelled))
+                uses += counts[: len(uses)]
+                for own, n in zip(spelled, counts[len(uses):].tolist(), strict=True):
+                    for code in own:
+                        if code in self.place:
+                            uses[self.place[code]] += n
         return uses
 
 
@@ -216,7 +217,7 @@ def vocabulary_weights(path: str) -> dict[str, float]:
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i): 1.0 / (2.0 - model.get_score(i)) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i))}
-    return {p: w for p, w in pieces.items() if len(p) <= LONGEST_PIECE} | {Lattice.END: 1.0}
+    return pieces | {Lattice.END: 1.0}
 
 
 def _expected(lattice: Lattice) -> Callable:

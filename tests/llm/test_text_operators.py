@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.llm import jaccard_join, repeated_passages
+from reelsift.llm import jaccard_join, lattice_model, repeated_passages
 from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
 from reelsift.llm.byte_words import shingles
 from reelsift.llm.domain_mixing import document_rates, mixed
@@ -274,10 +274,25 @@ def test_lattice_sums_over_all_segmentations():
                 uses[piece] += n * p / total
     uses[Lattice.END] = len(words)
     assert lattice.expected_uses(words) == pytest.approx([uses[piece] for piece in weights])
-    assert lattice.log_probabilities(["ab" * 250])[0] == pytest.approx(lattice.log_probabilities(["ab" * 100, "ab" * 50]) @ [2, 1])
     assert len(lattice.log_probabilities([])) == 0 and not lattice.expected_uses([]).any()
 
 
+@pytest.mark.parametrize("step", [lattice_model.BLOCK_CHARACTERS, 50, 7])
+def test_long_words_and_pieces_are_scored_whole(monkeypatch, step):
+    """Long words may take several steps; the sums go on across them, and so do pieces."""
+    monkeypatch.setattr(lattice_model, "BLOCK_CHARACTERS", step)
+    weights = {"▁": 2.0, "▁a": 3.0, "a": 4.0, "b": 2.0, "ab": 1.5, "bab": 0.5, "ab" * 8: 6.0, Lattice.END: 3.0}
+    lattice, words = Lattice(weights), ["ab" * 250, "ab" * 8, "a" * 301, "b"]
+    for word, got in zip(words, lattice.log_probabilities(words), strict=True):
+        text, total = "▁" + word, [0.0]
+        for end in range(1, len(text) + 1):
+            total.append(np.logaddexp.reduce([total[end - len(p)] + s for p, s in lattice.score.items() if text[:end].endswith(p)]))
+        assert got == pytest.approx(total[-1] + lattice.score[Lattice.END])
+    uses = dict(zip(weights, lattice.expected_uses(words), strict=True))
+    assert uses.pop(Lattice.END) == len(words) and uses["ab" * 8] > 1
+    assert sum(n * len(piece) for piece, n in uses.items()) == pytest.approx(sum(len(w) + 1 for w in words))
+
+
 def test_domain_rates_reach_their_targets(spark):
     """Made-up languages of one word list each; the smaller one is to reach half of all tokens."""
     rng = random.Random(1)
