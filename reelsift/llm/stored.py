@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsift.session import run_folder
 
@@ -15,8 +16,8 @@ WRITE_CONF = {
 }
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared folder, and read it back."""
+def stored(df: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder, and read it back, by ``schema`` if given."""
     spark = df.sparkSession
     path = run_folder(spark, purpose)
     before = {key: spark.conf.get(key) for key in WRITE_CONF}
@@ -27,7 +28,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
 
 
 def text_or_empty(column: str = "text") -> Column:
