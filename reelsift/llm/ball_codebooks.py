@@ -199,11 +199,13 @@ def compressed_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, r
     rows = vectors.select(F.struct(*(c for c in vectors.columns if c != "vector")).alias("row"), "vector")
     kind = rows.schema["row"].dataType.simpleString()
     start = vectors.orderBy("vec_id").select("vector").limit(entries).toPandas()["vector"].tolist()
-    values = np.array(start, np.int64).reshape(len(start), -1)
-    values = np.pad(values, ((0, 0), (0, -values.shape[1] % parts)))
-    codebooks = np.ascontiguousarray(values.reshape(len(start), parts, -1).transpose(1, 0, 2)) if len(start) else np.zeros((parts, 0, 0), np.int64)
+    codebooks = np.zeros((parts, 0, 0), np.int64)
+    if start:
+        values = np.array(start, np.int64)
+        values = np.pad(values, ((0, 0), (0, -values.shape[1] % parts)))
+        codebooks = np.ascontiguousarray(values.reshape(len(start), parts, -1).transpose(1, 0, 2))
     trees = stored(rows.mapInArrow(_grow(parts), f"rows array<{kind}>, trees binary"), "ball-trees")
-    for _ in range(rounds if len(start) else 0):
+    for _ in range(rounds if start else 0):
         codebooks = _updated(codebooks, trees)
     coded = trees.mapInArrow(_codes(codebooks), f"row {kind}, code string, error long")
     return coded.select("row.*", "code", "error"), codebooks
