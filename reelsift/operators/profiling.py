@@ -171,6 +171,19 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     return out
 
 
+def bin_start(number: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Lower bound of a bin, of ``bins`` equally wide ones from ``lo`` to ``hi``, numbered from 1."""
+    return lo + (number - 1) * ((hi - lo) / bins)
+
+
+def bin_of(value: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Number of the bin that holds ``value``; the last one holds ``hi`` too."""
+    guess = F.least(F.greatest(F.floor((value - lo) / ((hi - lo) / bins)) + 1, F.lit(1)), F.lit(bins)).cast("int")
+    # Align the bin with the stated bounds where floating point rounding disagrees.
+    return (F.when((guess > 1) & (value < bin_start(guess, lo, hi, bins)), guess - 1)
+             .when((guess < bins) & (value >= bin_start(guess + 1, lo, hi, bins)), guess + 1).otherwise(guess))
+
+
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from min to max with their counts; the last bin is closed on the right.
 
@@ -187,21 +200,14 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> D
                                      F.lit(None).cast("double").alias("upper"), F.lit(0).cast("bigint").alias("rows"))
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
+    bounds = F.lit(lo), F.lit(hi)
 
     def lower(b: Column) -> Column:
-        return F.lit(lo) + (b - 1) * F.lit(width)
-
-    def upper(b: Column) -> Column:
-        return F.lit(lo) + b * F.lit(width)
+        return bin_start(b, *bounds, bins)
 
-    guess = F.least(F.greatest(F.floor((c - F.lit(lo)) / F.lit(width)) + 1, F.lit(1)), F.lit(bins)).cast("int")
-    # Align the bin with the stated bounds where floating point rounding disagrees.
-    fixed = (F.when((guess > 1) & (c < lower(guess)), guess - 1)
-              .when((guess < bins) & (c >= upper(guess)), guess + 1).otherwise(guess))
-    counts = vals.groupBy(fixed.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = vals.groupBy(bin_of(c, *bounds, bins).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     return (edges.join(counts, "bin", "left")
-                 .select("bin", lower(F.col("bin")).alias("lower"), upper(F.col("bin")).alias("upper"),
+                 .select("bin", lower(F.col("bin")).alias("lower"), lower(F.col("bin") + 1).alias("upper"),
                          F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
@@ -216,3 +222,27 @@ def source_agreement(df: DataFrame, a: str, b: str, count_name: str = "pairs",
     if nulls_as_zero:
         ca, cb = F.coalesce(ca, F.lit(0)), F.coalesce(cb, F.lit(0))
     return df.groupBy(ca.alias(a), cb.alias(b)).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def agreement_grid(df: DataFrame, fields: dict[str, tuple[Column, Column]], bins: int = 10) -> DataFrame:
+    """How many rows fall into each cell of a grid of two sources' value ranges, for several fields at once.
+
+    ``fields`` names each field's two numeric columns.  Every axis has ``bins`` equal ranges from its
+    least to its greatest value; all bounds come from one pass.  NULL has bin 0.  Returns a row per
+    ``field``, ``a_bin`` and ``b_bin`` that hold rows, with both lower bounds (``a_lower``,
+    ``b_lower``) and the number of rows (``pairs``), which sum to the rows of ``df``.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(name).alias("field"), a.cast("double").alias("a"), b.cast("double").alias("b"))
+                                for name, (a, b) in fields.items())))
+    values = df.select(cells.alias("v")).select("v.*")
+    level = {x: F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0) for x in "ab"}  # widens an axis of one value
+    bounds = values.groupBy("field").agg(*(y for x in "ab" for y in (
+        (F.min(x) - level[x]).alias(f"{x}_lo"), (F.max(x) + level[x]).alias(f"{x}_hi"))))
+    ends = {x: (F.col(f"{x}_lo"), F.col(f"{x}_hi")) for x in "ab"}
+    binned = values.join(F.broadcast(bounds), "field")  # a row per field
+    binned = binned.select("field", *(y for pair in ends.values() for y in pair), *(
+        F.when(F.col(x).isNotNull(), bin_of(F.col(x), *ends[x], bins)).otherwise(0).alias(f"{x}_bin") for x in "ab"))
+    counts = binned.groupBy("field", "a_bin", "b_bin").agg(F.count("*").alias("pairs"), *(
+        F.first(y).alias(f"{x}_{e}") for x in "ab" for y, e in zip(ends[x], ("lo", "hi"), strict=True)))
+    return counts.select("field", "a_bin", "b_bin", *(
+        F.when(F.col(f"{x}_bin") > 0, bin_start(F.col(f"{x}_bin"), *ends[x], bins)).alias(f"{x}_lower") for x in "ab"), "pairs")

@@ -164,12 +164,20 @@ def clean_infoboxes(raw: DataFrame) -> DataFrame:
 
     Film records are deduplicated by ``imdb_id`` (first in input order), their
     keys merged, list fields turned into ``array<string>``, alternate titles
-    folded into one map, and money, dates and running times parsed.  All the
-    field work is per row after the one dedupe shuffle, staged as: pull each
-    raw value out of the record once, extract tokens, convert them.
+    folded into one map, and money, dates and running times parsed.
+    """
+    films = with_imdb_id(film_records(valid_records(raw))).select("imdb_id", "ordinal", "rec")
+    return clean_fields(first_per_film(films))
+
+
+def clean_fields(films: DataFrame) -> DataFrame:
+    """Typed columns of film records ``(imdb_id, ordinal, rec)``, one row each.
+
+    All the work is per row, staged as: merge keys, pull each raw value out of
+    the record once, extract tokens, convert them.
     """
     picked_cols, token_cols, value_cols = _clean_columns()
-    picked = deduped_films(raw).select(*picked_cols)
+    picked = canonical_records(films).select(*picked_cols)
     tokens = picked.select(*token_cols)
     return tokens.select(*value_cols)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators.predicates import column_mismatches, date_conflicts, filter_below, missing_values
-from reelsift.operators.profiling import constant_columns, null_profile, source_agreement, value_counts_nested
+from reelsift.operators.profiling import agreement_grid, constant_columns, null_profile, source_agreement, value_counts_nested
+from reelsift.plans import audiences
 from reelsift.plans import film_config as cfg
 from reelsift.plans import movies as mv
 from reelsift.plans import ratings as rp
 from reelsift.plans.catalog import clean_catalog
 from reelsift.plans.infobox import clean_infoboxes
+from reelsift.plans.title_links import link_by_title
 from reelsift.sources.readers import read_catalog_table, read_infobox_table, read_ratings_table
 
 
@@ -145,3 +147,32 @@ def unrated_films(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("movieId").distinct())
     m = _movies(spark, data_dir)
     return m.join(rated, m["kaggle_id"] == rated["movieId"], "left_anti").select("imdb_id", "kaggle_id", "title")
+
+
+def people_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How audiences rate the films of each director, actor, writer and other crew member."""
+    return audiences.people_ratings(_movies(spark, data_dir), rp.latest_ratings(read_ratings_table(spark, data_dir)))
+
+
+def link_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films both sources know under different ids or none, found by title and release year."""
+    return link_by_title(read_infobox_table(spark, data_dir), clean_catalog(read_catalog_table(spark, data_dir)))
+
+
+def production_companies_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped and catalog production companies of each reconciled pair, side by side."""
+    return mv.reconciled_pairs(*_sources(spark, data_dir)).select(
+        "imdb_id", "ordinal", "kaggle_id", "production_companies_wiki", "production_companies_kaggle")
+
+
+def source_agreement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely scrape and catalog agree per field: pair counts on a ten by ten grid of value ranges."""
+    value = lambda name: F.coalesce(F.col(name), F.lit(0))
+    revenue = value("box_office"), value("revenue")
+    pairs = _join(spark, data_dir)
+    grid = agreement_grid(pairs, {
+        "running_time": (value("running_time"), value("runtime")), "budget": (value("budget_wiki"), value("budget_kaggle")), "revenue": revenue,
+        "release_date": (F.unix_date("release_date_wiki"), F.unix_date("release_date_kaggle"))})
+    below = agreement_grid(pairs.where("box_office < 1000000000"), {"revenue_below_billion": revenue})
+    return grid.unionByName(below).select("field", F.col("a_bin").alias("scraped_bin"), F.col("b_bin").alias("catalog_bin"),
+                                          F.col("a_lower").alias("scraped_lower"), F.col("b_lower").alias("catalog_lower"), "pairs")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,10 +12,14 @@ from reelsift.functions.convert import epoch_to_timestamp
 from reelsift.operators import approx
 from reelsift.operators.profiling import describe_numeric, histogram, null_profile
 from reelsift.operators.rows import first_rows_in_file_order
+from reelsift.plans import audiences
 from reelsift.plans import ratings as rp
-from reelsift.plans.catalog import known_catalog_ids
+from reelsift.plans.catalog import clean_catalog, known_catalog_ids
+from reelsift.plans.recommendations import recommend_films as recommended
 from reelsift.sources.readers import read_catalog_table, read_ratings_table
 
+logger = logging.getLogger(__name__)
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ratings_table(spark, data_dir)
@@ -39,6 +45,19 @@ def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.latest_ratings(_ratings(spark, data_dir))
 
 
+def genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films rated, ratings and mean rating per genre and year."""
+    catalog = clean_catalog(read_catalog_table(spark, data_dir))
+    return audiences.genre_ratings_by_year(catalog, latest_user_ratings(spark, data_dir))
+
+
+def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for each user to watch next; logs the error of the predictions beside that of the mean."""
+    found, errors = recommended(latest_user_ratings(spark, data_dir))
+    logger.info("root mean square error on held-out ratings: %s", errors)
+    return found
+
+
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per film and rating value, in long form."""
     return rp.rating_value_counts(_ratings(spark, data_dir))
