@@ -19,12 +19,14 @@ is a unit of work of its own, so no task holds an unbounded group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.byte_words import distinct, shingles
@@ -36,6 +38,8 @@ BLOCK = 512
 #: The most frequent shingles that are told to all tasks: one MB of hashes at most.
 FREQUENT = 1 << 17
 _COUNTED_TEXTS = 4096
+#: Slots for telling the texts that must be compared in full: 1 MB of bits, in groups as Spark's bitmaps have them.
+SLOTS, _BITS = 1 << 23, 1 << 15
 
 _SIGNATURE = ("doc_id long, n_shingles long, set_key binary, prefix_key binary, prefix array<long>, sketch binary")
 
@@ -72,6 +76,12 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def size_bands(size: Column, percent: int) -> Column:
+    """Two neighbouring bands of sizes; sets that can be similar share one at least."""
+    own = F.floor(F.log(size) / (math.log(100 / percent) * (1 + 1e-9))).cast("int")
+    return F.array(own, own + 1)
+
+
 def parity_sketch(values: np.ndarray) -> bytes:
     """One bit per slot, set if an odd number of the values fall in it.
 
@@ -181,9 +191,25 @@ def _links(percent: int) -> Callable:
     return verify
 
 
-def _unit_shingles(width: int) -> Callable:
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
+
+
+def _slots_of(near: DataFrame) -> np.ndarray:
+    """A bit per slot: whether some row's ``doc_id`` falls in it.  The size doesn't depend on the rows."""
+    bits = np.zeros((SLOTS // _BITS, _BITS // 8), np.uint8)
+    found = near.groupBy(F.bitmap_bucket_number(_slot()).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(_slot())).alias("bits"))
+    for row in found.collect():
+        bits[row.n - 1] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def _unit_shingles(width: int, wanted: Broadcast) -> Callable:
+    """The shingles of the texts in wanted slots: all that are needed and few others, so that texts need no shuffle."""
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = batch.column("slot").to_numpy() - 1
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             sets = [distinct(x).tobytes() for x in shingles(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
     return hold
@@ -209,18 +235,20 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     classes = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.first("prefix_key").alias("prefix_key")), "classes")
     groups = classes.groupBy("prefix_key").agg(F.min("class_id").alias("group_id"), F.count("*").alias("members"))
-    held = signed.select(F.col("doc_id").alias("group_id"), "prefix").join(groups, "group_id")
-    postings = held.select("group_id", "members", F.explode("prefix").alias("shingle"))
-    hosts = (postings.groupBy("shingle").agg(F.min("group_id").alias("host"), F.sum("members").alias("n"))
-             .where("n > 1").select("shingle", "host"))
+    held = signed.select(F.col("doc_id").alias("group_id"), "n_shingles", "prefix").join(groups, "group_id")
+    postings = held.select("group_id", "members", "n_shingles", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
+    shared = stored(postings.join(shared, "shingle").select("*", F.explode(size_bands(F.col("n_shingles"), percent)).alias("band")), "postings")
+    hosts = shared.groupBy("shingle", "band").agg(F.min("group_id").alias("host"), F.sum("members").alias("n")).where("n > 1").drop("n")
+    pairs = shared.join(hosts, ["shingle", "band"]).select(F.xxhash64("host", "band").alias("host"), "group_id").distinct()
     members = classes.join(groups, "prefix_key").select("group_id", F.col("class_id").alias("doc_id"))
-    meetings = stored(postings.join(hosts, "shingle").select("host", "group_id").distinct()
-                      .join(members, "group_id").select("host", "doc_id"), "meetings")
+    meetings = stored(pairs.join(members, "group_id").select("host", "doc_id"), "meetings")
     units = work_units(meetings, "host", "doc_id", BLOCK).select("unit", "doc_id")
     sized = signed.select("doc_id", "n_shingles", "sketch")
     near = stored(by_unit(units.join(sized, "doc_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, doc_id long"), "near")
 
-    sets = docs.join(near.select("doc_id"), "doc_id", "left_semi").mapInArrow(_unit_shingles(width), "doc_id long, shingles binary")
+    wanted = spark.sparkContext.broadcast(_slots_of(near))
+    sets = docs.withColumn("slot", _slot()).mapInArrow(_unit_shingles(width, wanted), "doc_id long, shingles binary")
     full = near.join(sized, "doc_id").join(sets, "doc_id")
     links = by_unit(full, "n_shingles").mapInArrow(_links(percent), "a long, b long")
     linked = components(links).withColumnRenamed("node", "class_id")
