@@ -91,9 +91,7 @@ def json_value_text(v: Column) -> Column:
     spaces, numbers and booleans as JSON text, JSON null as NULL, and arrays of
     other values or objects as compact JSON text.
     """
-    s = _schema(v)
+    strings = F.forall(F.try_variant_get(v, "$", "array<variant>"), lambda x: F.coalesce(_schema(x), F.lit("VOID")) == "STRING")
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when((s == "ARRAY<STRING>") | ((s == "ARRAY<VOID>")
-                                          & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)),
-                  F.array_join(F.try_variant_get(v, "$", "array<string>"), " "))
+            .when(_schema(v).startswith("ARRAY") & strings, F.array_join(F.try_variant_get(v, "$", "array<string>"), " "))
             .otherwise(v.cast("string")))

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from reelsift.functions.json_values import json_value_text
 from reelsift.operators.cleaning import dedupe_keep_first, keep_first_with_window
 from reelsift.operators.records import (
     explode_record,
@@ -97,3 +98,11 @@ def test_column_names_stay_distinct_ignoring_case():
     assert names[:2] == ["Title", "Title (2)"]
     assert len({n.lower() for n in names}) == len(keys)
     assert unique_column_names(["a", "b"]) == ["a", "b"]
+
+
+def test_value_texts_join_lists_of_strings_only(spark):
+    """Made-up values; a list with a null or a number in it keeps its JSON text."""
+    values = {'["a","b"]': "a b", "[]": "", '["a",null]': '["a",null]', '["a",1]': '["a",1]', "[null]": "[null]", '"x "': "x ", "null": None, "true": "true"}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select("v", json_value_text(F.parse_json("v")).alias("text")).collect()
+    assert {r.v: r.text for r in got} == values
