@@ -26,7 +26,7 @@ from reelsift.llm.byte_words import strings
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A worker's memory of encoded pieces is renewed at this size, from the one before it where a piece recurs.
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 17
 LONG_PIECE = 64
 _GONE = 0xFFFFFFFF  # an id that no vocabulary has
 
