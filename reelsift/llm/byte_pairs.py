@@ -26,7 +26,7 @@ from reelsift.llm.byte_words import strings
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A worker's memory of encoded pieces is renewed at this size, from the one before it where a piece recurs.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 LONG_PIECE = 64
 _GONE = 0xFFFFFFFF  # an id that no vocabulary has
 
@@ -59,6 +59,7 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocabulary[left] << 32 | vocabulary[right]] = rank << 32 | vocabulary[left + right]
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        self.remembered = REMEMBERED
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -90,7 +91,7 @@ class BytePairs:
         return [x for x in ids if x != _GONE]
 
     def _remember(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         older = self.older
         for piece in set(pieces).difference(self.known):
@@ -143,8 +144,9 @@ def _tables(content: str) -> tuple[BytePairs, StringTable]:
     return _loaded[key]
 
 
-def _encode(content, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(content, remembered: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs, _ = _tables(content.value)
+    pairs.remembered = remembered
     for batch in batches:
         ids = [pairs.encode(text) for text in strings(batch.column("text"))]
         ends = np.cumsum([0, *map(len, ids)]) // 4
@@ -175,13 +177,14 @@ def _with_column(df: DataFrame, function, column: str, kind: str) -> DataFrame:
     return df.mapInArrow(function, f"{schema}, {column} {kind}")
 
 
-def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of its whole ``text``; a null text has none.
 
     ``tokenizer_dir`` holds the vocabulary file; the environment variable TOKENIZER_DIR is
-    its default.  A column ``token_ids`` that is already there is replaced.
+    its default.  A column ``token_ids`` that is already there is replaced.  Workers remember
+    about ``remembered`` encoded pieces: fewer take less memory and more time.
     """
-    return _with_column(docs, partial(_encode, _vocabulary(docs, tokenizer_dir)), "token_ids", "array<int>")
+    return _with_column(docs, partial(_encode, _vocabulary(docs, tokenizer_dir), remembered), "token_ids", "array<int>")
 
 
 def decode_texts(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
