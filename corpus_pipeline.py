@@ -39,7 +39,7 @@ def balanced_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; the ids stand in ``token_ids``."""
-    return encode_texts(docs).select("doc_id", "lang", "source", "token_ids")
+    return encode_texts(docs, remembered=1 << 16).select("doc_id", "lang", "source", "token_ids")
 
 
 STAGES = [
