@@ -8,12 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelsift.plans import infobox as ib
 from reelsift.sources.schemas import INFOBOX_SCHEMA
-from reelsift.streaming.batch_tables import merged_per_key, read_batches, write_batch
+from reelsift.streaming.batch_tables import COMPACT_EVERY, merged_per_key, read_batches, upsert_batch, write_batch
 from reelsift.streaming.sources import table_stream
 
 KEPT_SCHEMA = "imdb_id string, ordinal bigint, record string"
 
 
+def _first_records(rows: DataFrame) -> DataFrame:
+    return merged_per_key(rows, ["imdb_id"], F.min_by(F.struct("ordinal", "record", "batch_id"), "ordinal"))
+
+
 def infobox_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Scraped record files arriving in ``source_dir`` read as a stream."""
@@ -21,14 +25,15 @@ def infobox_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 
 
 def start_infobox_dedupe(stream: DataFrame, target: str, quarantine: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Upsert, per film id, the film record earliest in input order; quarantine non-objects.
 
     Each micro-batch keeps its own earliest record per id and writes it as that
     batch's upserts; because "earliest ordinal wins" is commutative, the table
     read with ``current_first_records`` equals a keep-first dedupe of all rows
     seen, in whatever order and batching they arrived.  A record arriving later
-    with a smaller ordinal therefore replaces the kept one.
+    with a smaller ordinal therefore replaces the kept one.  Every ``compact_every``
+    batches the upserts so far are folded into one base.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = ib.parsed_records(batch).persist()
@@ -37,7 +42,7 @@ def start_infobox_dedupe(stream: DataFrame, target: str, quarantine: str, checkp
                         quarantine, batch_id)
             films = ib.with_imdb_id(ib.film_records(parsed.filter("valid")))
             kept = ib.first_per_film(films.select("imdb_id", "ordinal", "record"))
-            write_batch(kept, target, batch_id)
+            upsert_batch(kept, target, batch_id, KEPT_SCHEMA, _first_records, compact_every)
         finally:
             parsed.unpersist()
 
@@ -48,6 +53,4 @@ def start_infobox_dedupe(stream: DataFrame, target: str, quarantine: str, checkp
 
 def current_first_records(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table as it stands: per film id, the record with the smallest ordinal."""
-    rows = read_batches(spark, target, KEPT_SCHEMA)
-    winner = F.min_by(F.struct("ordinal", "record"), F.col("ordinal"))
-    return merged_per_key(rows, ["imdb_id"], winner)
+    return _first_records(read_batches(spark, target, KEPT_SCHEMA)).drop("batch_id")
