@@ -7,13 +7,12 @@ driver.
 
 from __future__ import annotations
 
-import functools
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsift.session import run_folder
 
@@ -95,80 +94,62 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
              .filter("f.constant").select("f.column_name"))
 
 
-# Above this many distinct values (estimated) the quartiles are not computed
-# with ``percentile``, whose value-to-frequency buffer is merged in one task.
-EXACT_MAP_LIMIT = 1_000_000
+def _counted_values(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of a column, without NULL: ``v`` and ``k``.
 
+    Map tasks count before the shuffle, so a column with few values costs one narrow scan.
+    """
+    return df.filter(_q(col).isNotNull()).groupBy(_q(col).alias("v")).agg(F.count(F.lit(1)).alias("k"))
+
+
+def _ranked_values(df: DataFrame, col: str) -> tuple[DataFrame, int, float | None]:
+    """Values with the ranks of their first and last rows, counted from 0, the number of rows and their mean.
+
+    The counted values are divided into ranges with running counts of their own; the totals
+    of the ranges, a row per partition, make them ranks.  The running counts are written to the
+    shared folder first, so both passes see the same ranges.
+    """
+    spark = df.sparkSession
+    ranged = _counted_values(df, col).repartitionByRange("v").withColumn("part", F.spark_partition_id())
+    running = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folder = run_folder(spark, "ranked-values")
+    ranged.withColumn("cum", F.sum("k").over(running)).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    totals = stored.groupBy("part").agg(F.sum("k").alias("n"), F.sum(F.col("k") * F.col("v").cast("double")).alias("s")).orderBy("part").collect()
+    starts = list(itertools.accumulate((t.n for t in totals), initial=0))
+    offsets = spark.createDataFrame([(t.part, start) for t, start in zip(totals, starts[:-1], strict=True)], "part int, start bigint")
+    last = F.col("start") + F.col("cum") - 1
+    ranked = stored.join(F.broadcast(offsets), "part")  # a row per partition
+    mean = math.fsum(t.s for t in totals) / starts[-1] if totals else None
+    return ranked.select("v", "k", (last - F.col("k") + 1).alias("first"), last.alias("last")), starts[-1], mean
 
-def describe_numeric(df: DataFrame, col: str, exact_map_limit: int = EXACT_MAP_LIMIT) -> DataFrame:
+
+def _quantile(rows: int, share: float) -> Column:
+    """Aggregate over ranked values: the quantile at ``share``, interpolated between its neighbours."""
+    place = max(rows - 1, 0) * share
+    low, high = math.floor(place), math.ceil(place)
+    at = [F.max(F.when((F.col("first") <= r) & (F.col("last") >= r), F.col("v").cast("double"))) for r in (low, high)]
+    return at[0] if low == high else (high - place) * at[0] + (place - low) * at[1]
+
+
+def describe_numeric(df: DataFrame, col: str) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max of a column.
 
-    The quartiles are exact and interpolate linearly between neighbours.  A
-    first pass estimates the number of distinct values: when it is small,
-    ``percentile`` computes everything in one aggregation (its buffer is a
-    value-to-frequency map); otherwise the quartiles come from
-    :func:`exact_quantiles`, which never holds all distinct values in one task.
+    All come from one count per value.  The quartiles are exact and interpolate linearly between
+    neighbours; no task holds all values, however many there are.  Without values, the count
+    is 0 and the rest NULL.
     """
-    c = _q(col)
-    vals = df.filter(c.isNotNull())
-    moments = [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-               F.min(c).alias("min"), F.max(c).alias("max")]
-    distinct = vals.agg(F.approx_count_distinct(c, 0.05)).first()[0]
-    if distinct <= exact_map_limit:
-        q = F.percentile(c, [0.25, 0.5, 0.75])
-        return (vals.agg(*moments, q.alias("_q"))
-                    .select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                            F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
-    m = vals.agg(*moments).first()
-    p25, p50, p75 = exact_quantiles(vals, col, [0.25, 0.5, 0.75])
-    value_type = df.schema[col].dataType
-    schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("mean", T.DoubleType()),
-                           T.StructField("std", T.DoubleType()), T.StructField("min", value_type),
-                           T.StructField("p25", T.DoubleType()), T.StructField("p50", T.DoubleType()),
-                           T.StructField("p75", T.DoubleType()), T.StructField("max", value_type)])
-    return df.sparkSession.createDataFrame([(m["count"], m["mean"], m["std"], m["min"], p25, p50, p75, m["max"])],
-                                           schema)
+    ranked, rows, mean = _ranked_values(df, col)
+    apart = F.col("v").cast("double") - F.lit(mean)
+    deviation = F.sqrt(F.sum(F.col("k") * apart * apart) / (rows - 1)) if rows > 1 else F.lit(None).cast("double")
+    return ranked.agg(F.lit(rows).cast("bigint").alias("count"), F.lit(mean).cast("double").alias("mean"), deviation.alias("std"),
+                      F.min("v").alias("min"), *(_quantile(rows, p / 100).alias(f"p{p}") for p in (25, 50, 75)), F.max("v").alias("max"))
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact quantiles of a numeric column, interpolated like ``percentile``, for any number of distinct values.
-
-    Rows are counted per value (map-side combine), the value counts are
-    range-partitioned by value and given running counts within each range;
-    the per-range totals (one row per partition) turn those into global ranks,
-    and only the rows holding the wanted ranks reach the driver.  The ranked
-    counts are written to the shared folder once, so both later passes see
-    the same partitioning.
-    """
-    c = _q(col)
-    counts = (df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v"))
-                .agg(F.count(F.lit(1)).alias("k")))
-    ranged = counts.repartitionByRange("v").withColumn("part", F.spark_partition_id())
-    running = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    folder = run_folder(df.sparkSession, "quantiles")
-    ranged.withColumn("cum", F.sum("k").over(running)).write.parquet(folder)
-    ranked = df.sparkSession.read.parquet(folder)
-    totals = sorted((r["part"], r["n"]) for r in ranked.groupBy("part").agg(F.sum("k").alias("n")).collect())
-    n = sum(t for _, t in totals)
-    if n == 0:
-        return [None for _ in probs]
-    offsets, start = [], 0
-    for part, total in totals:
-        offsets.append((part, start))
-        start += total
-    positions = [(n - 1) * p for p in probs]
-    wanted = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-    offset_df = df.sparkSession.createDataFrame(offsets, "part int, offset bigint")
-    first = F.col("offset") + F.col("cum") - F.col("k")
-    last = F.col("offset") + F.col("cum") - 1
-    hit = functools.reduce(lambda a, b: a | b, [(first <= r) & (last >= r) for r in wanted])
-    rows = ranked.join(offset_df, "part").filter(hit).select("v", first.alias("first"), last.alias("last")).collect()
-    at = {r: row["v"] for r in wanted for row in rows if row["first"] <= r <= row["last"]}
-    out = []
-    for x in positions:
-        lo, hi = int(math.floor(x)), int(math.ceil(x))
-        out.append(at[lo] if lo == hi else (hi - x) * at[lo] + (x - lo) * at[hi])
-    return out
+    """Exact quantiles of a numeric column, interpolated like ``percentile``, for any number of distinct values."""
+    ranked, rows, _ = _ranked_values(df, col)
+    return list(ranked.agg(*(_quantile(rows, p).alias(f"q{i}") for i, p in enumerate(probs))).first())
 
 
 def bin_start(number: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -187,13 +168,13 @@ def bin_of(value: Column, lo: Column, hi: Column, bins: int) -> Column:
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from min to max with their counts; the last bin is closed on the right.
 
-    The two bounds are computed first (one aggregate row to the driver); the
-    counting pass is then a single grouped aggregation with map-side combine.
-    Empty bins are included.  Equal bounds are widened by 0.5 on each side.
+    The table is read once, to count its rows per value; bounds and bins come from
+    those counts, which are written to the shared folder.  Empty bins are included.  Equal bounds are widened by 0.5 on each side.
     """
-    c = F.col(col)
-    vals = df.filter(c.isNotNull())
-    lo, hi = vals.agg(F.min(c), F.max(c)).first()
+    folder = run_folder(spark, "counted-values")
+    _counted_values(df, col).write.parquet(folder)
+    values = spark.read.parquet(folder)
+    lo, hi = values.agg(F.min("v"), F.max("v")).first()
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
         return edges.limit(0).select("bin", F.lit(None).cast("double").alias("lower"),
@@ -205,7 +186,7 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10) -> D
     def lower(b: Column) -> Column:
         return bin_start(b, *bounds, bins)
 
-    counts = vals.groupBy(bin_of(c, *bounds, bins).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = values.groupBy(bin_of(F.col("v"), *bounds, bins).alias("bin")).agg(F.sum("k").alias("rows"))
     return (edges.join(counts, "bin", "left")
                  .select("bin", lower(F.col("bin")).alias("lower"), lower(F.col("bin") + 1).alias("upper"),
                          F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))

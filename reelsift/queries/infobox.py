@@ -99,7 +99,8 @@ def infobox_canonical_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving ordinal per film id after keep-first deduplication."""
-    return _deduped(spark, data_dir).select("imdb_id", "ordinal")
+    films = ib.with_imdb_id(ib.film_records(ib.valid_records(_raw(spark, data_dir))))
+    return films.groupBy("imdb_id").agg(F.min("ordinal").alias("ordinal"))  # the records stay where they are
 
 
 def infobox_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

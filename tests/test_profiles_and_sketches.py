@@ -6,10 +6,11 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelsift.operators.profiling import constant_columns, describe_numeric, exact_quantiles, histogram, value_counts
 from reelsift.operators.rows import sample_rows
-from reelsift.queries import catalog, ratings
+from reelsift.queries import catalog, infobox, ratings
 
 
 @pytest.fixture(scope="module")
@@ -130,10 +131,21 @@ def test_exact_quantiles_match_sorting(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_describe_paths_agree(spark, request, folder):
+def test_describe_agrees_with_built_in_aggregates(spark, request, folder):
     r = ratings._ratings(spark, request.getfixturevalue(folder))
-    by_map = describe_numeric(r, "rating").collect()[0]
-    by_ranks = describe_numeric(r, "rating", exact_map_limit=0).collect()[0]
-    assert by_map.asDict().keys() == by_ranks.asDict().keys()
-    for k in by_map.asDict():
-        assert by_ranks[k] == pytest.approx(by_map[k], rel=1e-12), k
+    got = describe_numeric(r, "rating").collect()[0]
+    x = F.col("rating")
+    want = r.agg(F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), *(F.percentile(x, p) for p in (0.25, 0.5, 0.75)), F.max(x)).first()
+    assert tuple(got) == pytest.approx(tuple(want), rel=1e-12)
+
+
+def test_describe_few_or_many_values(spark):
+    assert tuple(describe_numeric(spark.createDataFrame([(None,)], "x double"), "x").first()) == (0, *[None] * 7)
+    assert tuple(describe_numeric(spark.createDataFrame([(3,)], "x int"), "x").first()) == (1, 3.0, None, 3, 3.0, 3.0, 3.0, 3)
+    many = describe_numeric(spark.range(100_001).withColumnRenamed("id", "x"), "x").first()
+    assert (many["count"], many["mean"], many["p25"], many["p50"], many["p75"], many["max"]) == (100_001, 50_000, 25_000, 50_000, 75_000, 100_000)
+
+
+def test_films_are_deduplicated_without_moving_their_records(spark, sf001):
+    plan = infobox.infobox_dedupe_first(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by" not in plan and "min(ordinal" in plan
