@@ -134,6 +134,8 @@ def _fit(model: DomainModel, members: DataFrame, shares: Mapping[str, float] | N
             # So many tokens that no wanted domain has to shrink.
             target = share * np.max(np.divide(tokens, share, out=np.zeros(size), where=share > 0), initial=0.0)
         apart = np.abs(target - tokens).max(initial=0.0)
+        if apart > before:
+            model.steps.pop()  # the last step led away from the targets
         if apart <= 1e-6 * max(target.sum(), 1.0) or apart > 0.9 * before:
             return
         before = apart

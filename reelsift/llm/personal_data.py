@@ -92,12 +92,17 @@ def find_spans(text: str) -> tuple[list[tuple], list[tuple]]:
     has_digit = bool(_DIGIT.search(text))
     sure = [(r.kind, m.start(), m.end()) for r in (RULES if has_digit else RULES[:1]) for m in _matches(r, text) if r.valid(m[0])]
     more: list[tuple] = []
+    taken = bytearray(len(text) if has_digit else 0)  # a mark for each character within a span
+    for _, start, end in sure if has_digit else ():
+        taken[start:end] = b"x" * (end - start)
     for rule in FURTHER_RULES if has_digit else ():
         for m in rule.pattern.finditer(text):
-            near = rule.words and rule.words.search(text, max(0, m.start() - NEARBY), m.start())
-            taken = any(a < m.end() and m.start() < b for _, a, b in (*sure, *more))
-            if not taken and rule.valid(m[0]) and rule.score + NEARBY_BONUS * bool(near) >= ACCEPTED:
-                more.append((rule.kind, m.start(), m.end()))
+            start, end = m.span()
+            near = rule.words and rule.words.search(text, max(0, start - NEARBY), start)
+            free = taken.find(b"x", start, end) < 0
+            if free and rule.valid(m[0]) and rule.score + NEARBY_BONUS * bool(near) >= ACCEPTED:
+                more.append((rule.kind, start, end))
+                taken[start:end] = b"x" * (end - start)
     return sure, more
 
 
@@ -112,7 +117,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = batch.column("text").is_valid().to_pylist()
         for text, given in zip(strings(batch.column("text")), present, strict=True):
             sure, more = find_spans(text)
-            found = sorted([(order(k), a, b, k in KINDS[:4] and (k, a, b) in sure) for k, a, b in {*sure, *more}])
+            certain = set(sure)
+            found = sorted([(order(k), a, b, (k, a, b) in certain) for k, a, b in {*sure, *more}])
             spans.append([(KINDS[k], a, b, s) for k, a, b, s in found])
             clean.append(_redacted(text, found) if given else None)
         columns = {name: batch.column(name) for name in batch.schema.names}

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,14 +14,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.llm import jaccard_join, lattice_model, repeated_passages
+from reelsift.llm import jaccard_join, lattice_model, repeated_passages, url_templates
 from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
 from reelsift.llm.byte_words import shingles
 from reelsift.llm.domain_mixing import document_rates, mixed
 from reelsift.llm.embedding_duplicates import similar_vectors
 from reelsift.llm.jaccard_join import one_of_each, similar_texts
 from reelsift.llm.lattice_model import Lattice, score_texts
-from reelsift.llm.personal_data import luhn, mod_97, personal_data_report, without_personal_data
+from reelsift.llm.personal_data import find_spans, luhn, mod_97, personal_data_report, without_personal_data
 from reelsift.llm.quality_rules import judge_quality, keep_good_texts
 from reelsift.llm.repeated_passages import passage_digests, suffix_order
 from reelsift.llm.site_classifier import classify_quality
@@ -317,6 +318,76 @@ def test_url_rules_and_templates(spark):
     assert {r.template: r.verdict for r in got.values() if r.host == "h.example.com"} == {"/de/*": "block", "/en/*": "allow"}
 
 
+def test_templates_tell_deep_paths_apart(spark):
+    """Made-up pages, two thirds of them labelled."""
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.format_string("http://h.org/a/b/c/%s/%d", F.when(F.col("id") % 2 == 0, "ads").otherwise("news"), "id").alias("url"))
+    labels = pages.where("page_id % 3 > 0").select("page_id", (F.col("page_id") % 2 == 0).alias("blocked"))
+    found = judge_urls(pages, {}, labels.union(labels.limit(5))).groupBy("template", "verdict").count().collect()
+    assert sorted(map(tuple, found)) == [("/a/b/c/ads/*", "block", 200), ("/a/b/c/news/*", "allow", 200)]
+
+
+def _plain_templates(paths, depth=0, template=""):
+    """Template and counts by path, for one host: ``paths`` has pieces, number of URLs, of labelled and of blocked ones."""
+    total = lambda group: tuple(sum(p[i] for p in group) for i in (1, 2, 3))
+    urls, labelled, blocked = total(paths)
+    undecided = labelled and (labelled < urls or 0 < blocked < labelled)
+    if len(paths) < url_templates.LEAST_PATHS or not (depth < url_templates.SHOWN_DEPTH or undecided):
+        return {p[0]: (template + "/**" * (len(p[0]) > depth) or "/", total(paths)) for p in paths}
+    children = {}
+    for p in paths:
+        children.setdefault(p[0][depth] if len(p[0]) > depth else "", []).append(p)
+    found = {p[0]: (template or "/", total(children[""])) for p in children.get("", ())}
+    kept = [s for s, c in children.items() if s and total(c)[0] >= max(url_templates.LEAST_URLS, url_templates.LEAST_SHARE * urls)]
+
+    def profile(segment):
+        n, below = total(children[segment])[0], Counter()
+        for p in children[segment]:
+            below[p[0][depth + 1] if len(p[0]) > depth + 1 else ""] += p[1] / n
+        frequent = {k: v for k, v in below.items() if v >= url_templates.LEAST_SHARE - 1e-12}
+        return frequent | {"*": 1 - sum(frequent.values())}
+
+    groups = []
+    for segment in sorted(kept, key=lambda s: (-total(children[s])[0], s)):
+        (_, of, bad), own = total(children[segment]), profile(segment)
+        for group in groups:
+            (_, of2, bad2), other = total(children[group[0]]), profile(group[0])
+            near = (of > 0) == (of2 > 0) and abs((bad + 1) / (of + 2) - (bad2 + 1) / (of2 + 2)) <= url_templates.ALIKE
+            if near and sum(min(v, other.get(k, 0)) for k, v in own.items()) >= 1 - url_templates.ALIKE:
+                group.append(segment)
+                break
+        else:
+            groups.append([segment])
+    named = [(sorted(g)[0] if len(g) == 1 else f"({'|'.join(sorted(g))})", g) for g in groups]
+    for name, group in [*named, ("*", [s for s in children if s and s not in kept])]:
+        if rest := [p for s in group for p in children[s]]:
+            found |= _plain_templates(rest, depth + 1, f"{template}/{name}")
+    return found
+
+
+def test_templates_match_a_plain_tree(spark):
+    rng = random.Random(11)
+    paths = {}
+    for i in range(1500):
+        pieces = [rng.choice(["en", "de", "fr", "shop"])] + [rng.choice(["x", "y", "ads", str(i)]) for _ in range(rng.randrange(0, 5))]
+        labelled = rng.randrange(0, 3)
+        blocked = labelled if "ads" in pieces or rng.random() < 0.1 else 0
+        paths[tuple(pieces[: rng.randrange(0, 6)])] = (labelled + rng.randrange(1, 3), labelled, blocked)
+    rows = [("h", "/".join(p), *counts) for p, counts in paths.items()]
+    got = url_templates.path_templates(spark.createDataFrame(rows, "host string, route string, urls long, labelled long, blocked long")).collect()
+    want = _plain_templates([(p, *counts) for p, counts in paths.items()])
+    assert len(got) == len(want) and len({template for template, _ in want.values()}) > 20
+    for r in got:
+        assert (r.template, (r.node.urls, r.node.labelled, r.node.blocked)) == want[tuple(filter(None, r.route.split("/")))]
+
+
+def test_many_findings_in_one_text_take_seconds():
+    """Made-up phone numbers."""
+    text = "call 555-123-4567 or +1 555 123 4567, " * 50_000
+    begun = time.monotonic()
+    sure, more = find_spans(text)
+    assert len(sure) == len(more) == 50_000 and time.monotonic() - begun < 20
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     """Made-up texts; the rejected ones hold a few telling words."""
     rng = random.Random(5)
@@ -329,6 +400,10 @@ def test_quality_classifier_on_held_out_texts(spark):
     assert wrong <= 5 and got[2000].kept
 
 
+def test_no_pages(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), {"net/": "block"}).count() == 0
+
+
 def test_empty_table(spark, docs):
     empty = docs.where("false")
     for operator in (similar_texts, passage_digests, judge_quality, personal_data_report, document_rates, mixed):
