@@ -3,7 +3,9 @@
 Words, beginnings and endings of words, and simple traits of style are evidence, weighted
 by how much more often they occur in rejected than in accepted labelled texts.  A site's
 rate of rejected texts is an empirical Bayes estimate: the path's rate shrinks toward the
-host's, and the host's toward the corpus's, the more so the fewer texts they have.
+host's, and the host's toward the corpus's, the more so the fewer texts they have and the
+less the rates of such sites differ in the data.  Labelled texts count as labelled in these
+rates, all others by their own evidence.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.byte_words import distinct, slices, text_bytes, word_hashes, word_spans
@@ -20,8 +22,8 @@ from reelsift.llm.stored import stored
 
 #: Labelled texts that the evidence is learned from, about; their choice follows from doc_id.
 LEARNED_TEXTS = 20_000
-#: Kinds of evidence that are used; the table is sent to all tasks.
-MAX_FEATURES = 1 << 16
+#: Evidence must be found in so many of them and stand out by so many standard deviations.  The
+#: table of evidence is sent to all tasks; its size is bounded by that of the learned texts.
 LEAST_TEXTS, LEAST_SIGMA = 5, 4.0
 #: Only features that speak for rejection, at these log odds or more, are used: the many that speak
 #: weakly against it go together, and their sum would outweigh a few telling words.
@@ -30,8 +32,8 @@ LEAST_WEIGHT = 2.0
 NO_EVIDENCE = -2.0
 #: Related features (a word, its beginning and its ending) count as one together.
 EVIDENCE_SHARE = 0.5
-#: Texts that a site's parent counts for in the site's rate.
-SHRINKAGE = 50.0
+#: Texts that a site's parent counts for in the site's rate, at the least and at the most.
+LEAST_SHRINKAGE, MOST_SHRINKAGE = 1.0, 1e9
 
 
 def _features(column: pa.Array) -> Iterator[np.ndarray]:
@@ -79,7 +81,7 @@ def _learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray,
     top = (sample.select("text", "rejected").mapInArrow(_count, "feature long, texts long, rejected long")
            .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("rejected").alias("rejected"))
            .where(F.col("texts") >= LEAST_TEXTS).select("feature", F.log(rate / other).alias("weight"), sigma.alias("sigma"))
-           .where((F.col("sigma") >= LEAST_SIGMA) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc("sigma"), "feature").limit(MAX_FEATURES).toPandas())
+           .where((F.col("sigma") >= LEAST_SIGMA) & (F.col("weight") >= LEAST_WEIGHT)).toPandas())
     keys = top["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], top["weight"].to_numpy(float)[order], float(np.log((bad + 1.0) / (good + 1.0)))
@@ -98,6 +100,20 @@ def _weigh(keys: np.ndarray, weights: np.ndarray) -> Callable:
     return weigh
 
 
+def _shrinkage(n: str, bad: str, parent_rate: Column) -> Column:
+    """Aggregate over sites: how many texts a site's parent is worth, so that the spread of their rates is explained.
+
+    If rates are beta-distributed around their parents', the squared distances of the sites'
+    observed rates exceed those of chance by a part that gives the prior's weight (method of moments).
+    """
+    size, chance = F.col(n), parent_rate * (1 - parent_rate)
+    apart = F.sum(size * (F.col(bad) / size - parent_rate) ** 2)
+    # For a weight M, the expected sum is that of chance * (M + n) / (M + 1).
+    weight = F.try_divide(F.sum(chance * size) - apart, apart - F.sum(chance))
+    return F.when(apart <= F.sum(chance), MOST_SHRINKAGE).otherwise(
+        F.least(F.greatest(weight, F.lit(LEAST_SHRINKAGE)), F.lit(MOST_SHRINKAGE)))
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """Estimate for every text how likely it is to be rejected, and keep it below even odds.
 
@@ -113,13 +129,18 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
         F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")).alias(name) for c, name in ((host, "host"), (path, "path"))])
     found = stored(placed.mapInArrow(_weigh(keys, weights), "doc_id long, host string, path string, evidence double"), "text-evidence")
     logistic = lambda x: 1.0 / (1.0 + F.exp(-x))
-    likely = found.withColumn("p", logistic(F.col("evidence") + prior))
-    paths = likely.groupBy("host", "path").agg(F.sum("p").alias("path_p"), F.count("*").alias("path_n"))
+    # Texts with contradicting labels count by the share of each.
+    known = labels.groupBy("doc_id").agg(F.avg(F.col("rejected").cast("double")).alias("label"))
+    likely = found.join(known, "doc_id", "left").withColumn("p", F.coalesce("label", logistic(F.col("evidence") + prior)))
+    paths = stored(likely.groupBy("host", "path").agg(F.sum("p").alias("path_p"), F.count("*").alias("path_n")), "path-rates")
     hosts = paths.groupBy("host").agg(F.sum("path_p").alias("host_p"), F.sum("path_n").alias("host_n"))
     corpus = hosts.agg(F.try_divide(F.sum("host_p"), F.sum("host_n")).alias("rate"))
-    host_rate = (F.col("host_p") + SHRINKAGE * F.col("rate")) / (F.col("host_n") + SHRINKAGE)
-    rates = paths.join(hosts, "host").join(F.broadcast(corpus)).select(
-        "host", "path", ((F.col("path_p") + SHRINKAGE * host_rate) / (F.col("path_n") + SHRINKAGE)).alias("site_rate"))
+    hosts = hosts.join(F.broadcast(corpus))
+    hosts = hosts.join(F.broadcast(hosts.agg(_shrinkage("host_n", "host_p", F.col("rate")).alias("host_weight")))).withColumn(
+        "host_rate", (F.col("host_p") + F.col("host_weight") * F.col("rate")) / (F.col("host_n") + F.col("host_weight")))
+    rates = paths.join(hosts, "host")
+    rates = rates.join(F.broadcast(rates.agg(_shrinkage("path_n", "path_p", F.col("host_rate")).alias("path_weight")))).select(
+        "host", "path", ((F.col("path_p") + F.col("path_weight") * F.col("host_rate")) / (F.col("path_n") + F.col("path_weight"))).alias("site_rate"))
     odds = F.log(F.col("site_rate") / (1 - F.col("site_rate")))
     return found.join(rates, ["host", "path"]).withColumn("rejected", logistic(F.col("evidence") + odds)).select(
         "doc_id", "evidence", "site_rate", "rejected", (F.col("rejected") < 0.5).alias("kept"))

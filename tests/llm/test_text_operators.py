@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.llm import jaccard_join, lattice_model, repeated_passages, url_templates
+from reelsift.llm import jaccard_join, lattice_model, repeated_passages, site_classifier, url_templates
 from reelsift.llm.byte_pairs import TOKENIZER_FILE, token_digests
 from reelsift.llm.byte_words import shingles
 from reelsift.llm.domain_mixing import document_rates, mixed
@@ -398,6 +398,18 @@ def test_quality_classifier_on_held_out_texts(spark):
     got = by_id(classify_quality(docs, labels))
     wrong = sum(got[i].kept == (i % 5 == 0) for i in range(500, 1000))
     assert wrong <= 5 and got[2000].kept
+    assert classify_quality(docs.where("false"), labels).count() == 0
+
+
+@pytest.mark.parametrize("weight", [5, 60])
+def test_weight_of_a_parent_is_found_from_the_spread_of_its_sites(spark, weight):
+    rng = np.random.default_rng(3)
+    n = rng.integers(5, 200, 4000)
+    bad = rng.binomial(n, rng.beta(0.2 * weight, 0.8 * weight, len(n)))
+    sites = spark.createDataFrame(list(zip(n.tolist(), bad.tolist())), "n long, bad long")
+    assert sites.agg(site_classifier._shrinkage("n", "bad", F.lit(0.2))).first()[0] == pytest.approx(weight, rel=0.15)
+    alike = spark.createDataFrame([(100, 20), (50, 10)], "n long, bad long")
+    assert alike.agg(site_classifier._shrinkage("n", "bad", F.lit(0.2))).first()[0] == site_classifier.MOST_SHRINKAGE
 
 
 def test_no_pages(spark):
