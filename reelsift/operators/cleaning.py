@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelsift.session import run_folder
+
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, per distinct ``keys`` (NULL counting as one value), the row with the smallest ``order_by``.
@@ -52,7 +54,8 @@ def key_fill_profile(df: DataFrame, rec: str = "rec", max_null_fraction: float =
     A key is kept when the records missing it (absent or JSON null) are strictly
     fewer than ``max_null_fraction`` of all records.  The record count rides
     along as a NULL-keyed row of the same aggregation, so the whole profile is
-    one pass over the data; the final step only sees one row per key.
+    one pass over the data.  The counts, a row per key, are written to the shared
+    folder and then compared with that one row.
     """
     entries = F.concat(
         F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(1).alias("filled"))),
@@ -62,10 +65,13 @@ def key_fill_profile(df: DataFrame, rec: str = "rec", max_null_fraction: float =
     per_key = (df.select(F.explode(entries).alias("e"))
                  .groupBy(F.col("e.key").alias("key"))
                  .agg(F.sum("e.filled").cast("bigint").alias("filled")))
-    n = F.max(F.when(F.col("key").isNull(), F.col("filled"))).over(Window.partitionBy())
-    return (per_key.withColumn("_n", n).filter(F.col("key").isNotNull())
-                   .select("key", "filled",
-                           ((F.col("_n") - F.col("filled")) < F.lit(max_null_fraction) * F.col("_n")).alias("kept")))
+    folder = run_folder(df.sparkSession, "key-counts")
+    per_key.write.parquet(folder)
+    counts = df.sparkSession.read.parquet(folder)
+    records = counts.filter(F.col("key").isNull()).select(F.col("filled").alias("_n"))
+    return (counts.filter(F.col("key").isNotNull()).join(F.broadcast(records))
+                  .select("key", "filled",
+                          ((F.col("_n") - F.col("filled")) < F.lit(max_null_fraction) * F.col("_n")).alias("kept")))
 
 
 def prune_sparse_columns(df: DataFrame, max_null_fraction: float = 0.9,
@@ -80,36 +86,6 @@ def prune_sparse_columns(df: DataFrame, max_null_fraction: float = 0.9,
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 
-def drop_null_values(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows where ``col`` is not NULL."""
-    return df.filter(F.col(col).isNotNull())
-
-
-def keep_equal_and_drop(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Keep rows whose ``col`` equals ``value`` exactly (NULL and other text removed), then drop ``col``."""
-    return df.filter(F.col(col) == F.lit(value)).drop(col)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project and order columns by name."""
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop columns by name."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns; names not present are ignored."""
-    return df.withColumnsRenamed(mapping)
-
-
-def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Prefix every column name except ``exclude`` (``0.5`` becomes ``rating_0.5``)."""
-    return df.toDF(*[c if c in exclude else f"{prefix}{c}" for c in df.columns])
-
-
 def quoted(name: str) -> Column:
     """Column reference that tolerates dots and spaces in the name."""
     return F.col(f"`{name}`")
