@@ -73,6 +73,17 @@ def to_text_list(v: Column) -> Column:
             .otherwise(F.array(v.cast("string"))))
 
 
+def comparable_list(v: Column) -> Column:
+    """A value as ``to_text_list`` gives it, but equal numbers have equal texts, however they are spelled."""
+    def text(x: Column) -> Column:
+        plain = x.cast("string")
+        number = F.regexp_replace(plain.try_cast("decimal(38,15)").cast("string"), r"\.?0+$", "")
+        return F.when(_schema(x).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(number, plain.try_cast("double").cast("string"))).otherwise(plain)
+    many = _schema(v).startswith("ARRAY")
+    one = F.when(v.isNotNull() & ~F.is_variant_null(v), F.array(v))
+    return F.transform(F.when(many, F.try_variant_get(v, "$", "array<variant>")).otherwise(one), text)
+
+
 def flatten_text(v: Column) -> Column:
     """A value as one string: strings as they are, a list joined with single spaces.
 

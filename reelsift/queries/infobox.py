@@ -16,7 +16,8 @@ from reelsift.operators.profiling import pattern_coverage
 from reelsift.operators.rows import rows_at_positions
 from reelsift.plans import film_config as cfg
 from reelsift.plans import infobox as ib
-from reelsift.session import run_folder
+from reelsift.plans.change_history import change_history
+from reelsift.session import apply_required_conf, run_folder
 from reelsift.sources.readers import read_infobox_table
 from reelsift.sources.sinks import write_table_append
 
@@ -130,6 +131,12 @@ def infobox_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_film")).cast("bigint").alias("distinct_films"))
 
 
+def infobox_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later scrape of a film changed, with its old and new content."""
+    apply_required_conf(spark)
+    return change_history(read_infobox_table(spark, data_dir))
+
+
 def infobox_repeated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film ids claimed by two or more film records, with the survivor and the number of distinct texts."""
     films = (ib.with_imdb_id(ib.film_records(_valid(spark, data_dir))).filter(F.col("imdb_id").isNotNull())

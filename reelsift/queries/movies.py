@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,14 @@ from reelsift.plans import film_config as cfg
 from reelsift.plans import movies as mv
 from reelsift.plans import ratings as rp
 from reelsift.plans.catalog import clean_catalog
+from reelsift.plans.film_identities import film_identities as identities
 from reelsift.plans.infobox import clean_infoboxes
+from reelsift.plans.revenue import estimate_missing_revenue as revenue_estimates
 from reelsift.plans.title_links import link_by_title
 from reelsift.sources.readers import read_catalog_table, read_infobox_table, read_ratings_table
 
+logger = logging.getLogger(__name__)
+
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (clean_infoboxes(read_infobox_table(spark, data_dir)),
@@ -159,6 +165,18 @@ def link_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_by_title(read_infobox_table(spark, data_dir), clean_catalog(read_catalog_table(spark, data_dir)))
 
 
+def film_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One key per film for all its scraped records and catalog entries."""
+    return identities(read_infobox_table(spark, data_dir), clean_catalog(read_catalog_table(spark, data_dir)))
+
+
+def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue of films without a known one; logs the error of the estimates beside that of the mean."""
+    found, errors = revenue_estimates(_movies(spark, data_dir))
+    logger.info("root mean square error on the logarithm of held-out revenues: %s", errors)
+    return found
+
+
 def production_companies_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped and catalog production companies of each reconciled pair, side by side."""
     return mv.reconciled_pairs(*_sources(spark, data_dir)).select(

@@ -12,7 +12,7 @@ from reelsift.functions.convert import epoch_to_timestamp
 from reelsift.operators import approx
 from reelsift.operators.profiling import describe_numeric, histogram, null_profile
 from reelsift.operators.rows import first_rows_in_file_order
-from reelsift.plans import audiences
+from reelsift.plans import audiences, fair_scores, film_similarity
 from reelsift.plans import ratings as rp
 from reelsift.plans.catalog import clean_catalog, known_catalog_ids
 from reelsift.plans.recommendations import recommend_films as recommended
@@ -58,6 +58,16 @@ def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films most alike to each film in who rated them and how."""
+    return film_similarity.similar_films(latest_user_ratings(spark, data_dir))
+
+
+def fair_film_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film scores that allow for harsh and generous raters and for few ratings."""
+    return fair_scores.fair_film_scores(latest_user_ratings(spark, data_dir))
+
+
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per film and rating value, in long form."""
     return rp.rating_value_counts(_ratings(spark, data_dir))
