@@ -1,12 +1,11 @@
 """Language-model scores of texts from a lattice of subwords.
 
-A text is a sequence of words and one end.  Words recur within a text, so each text draws
-from its own word distribution, spread around the corpus's (a Dirichlet prior), and its
-score sums over all such distributions.  In the corpus a word's probability is its discounted share
-of the training tokens, plus the discounted rest times the chance that the subword model
-writes it: the sum over all its segmentations into pieces of an existing vocabulary, by a
-forward recursion in log space.  The vocabulary's own scores order its pieces by
-frequency; expectation maximisation over the training words turns that into weights.
+A text is a sequence of words and one end.  Its score is its marginal probability: the sum over
+all segmentations of its words into pieces, by a forward recursion in log space.  The pieces are
+those of an existing vocabulary, and every word of the training texts as a piece of its own, so
+the model grows with the corpus.  The vocabulary's own scores weigh its pieces.  They only order
+them by frequency, so they count as a prior, and expectation maximisation adds how often each
+piece is used to write the training words.
 
 Tokens are handled block by block: each block of texts lists its distinct words once, the
 corpus-wide counts and word scores come back to the block, and no table of all words has
@@ -32,9 +31,9 @@ from reelsift.llm.stored import partitions_of, stored, text_or_empty
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 LEARNING_ROUNDS = 1
+#: The vocabulary's own scores count as much as so many uses of pieces in the training texts.
+PRIOR_USES = 1000.0
 BLOCK_BYTES = 12 << 20
-#: How closely texts follow the corpus: as if each had seen so many of its words before.
-CORPUS_WEIGHT = 600.0
 #: Words are scored together up to so many characters, padding included; longer words take several steps.
 BLOCK_CHARACTERS = 1 << 15
 _BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
@@ -240,39 +239,43 @@ def _word_scores(lattice: Lattice) -> Callable:
 
 
 def _sum_texts(n_tokens: float, n_words: float, ends: float, spare: float) -> Callable:
-    """Add up the scores of each text of a block from those of its distinct words."""
+    """Add up the scores of each text of a block from those of its distinct words.
+
+    A word of the training texts is a piece that gives ``spare`` of its uses to the vocabulary's pieces.
+    """
+    total = max(n_tokens, 1.0)
+    end = ends / total if 0 < ends < total else 0.5
+    free = spare * (n_words - (ends > 0)) / total if ends < n_tokens else 1 - end
+
     def add(texts: pa.Table, words: pa.Table) -> pa.Table:
         place = words.column("place").to_numpy()
         c, written = np.zeros(len(place)), np.zeros(len(place))
         c[place], written[place] = words.column("c").to_numpy(), words.column("written").to_numpy()
-        total = max(n_tokens, 1.0)
-        free = spare * n_words / total if n_tokens else 0.5  # what discounts leave to the subword model
-        with np.errstate(divide="ignore"):
-            both = np.logaddexp(np.log(np.maximum(c - spare, 0.0) / total), np.log(free) + written)
         base = np.log10((c + 1) / (n_tokens + n_words + 1))
+        with np.errstate(divide="ignore"):
+            score = np.logaddexp(np.log(np.maximum(c - spare, 0.0) / total), math.log(free) + written)
         lists = texts.column("places").combine_chunks()
         flat, n = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
         text = np.repeat(np.arange(len(n)), n)
-        end = max(ends - spare, 0.0) / total if ends else 0.5 if not n_tokens else 1 / total
-
-        # A token's chance, after r equal ones among t in its text, is (r + weight p) / (t + weight).
-        order = np.lexsort((flat, text))
-        new = np.concatenate([[True], (flat[order][1:] != flat[order][:-1]) | (text[order][1:] != text[order][:-1])]) if len(flat) else []
-        heads = np.flatnonzero(new)
-        again = np.empty(len(flat))
-        again[order] = np.arange(len(flat)) - np.repeat(heads, np.diff(np.append(heads, len(flat))))
-        before = np.arange(len(flat)) - np.repeat(np.cumsum(n) - n, n)
-        with np.errstate(divide="ignore"):
-            drawn = np.logaddexp(np.log(again), np.log(CORPUS_WEIGHT) + both[flat]) - np.log(before + CORPUS_WEIGHT)
-        sums = [np.bincount(text, weights=w, minlength=len(n)) for w in ((c > 0)[flat], base[flat], drawn)]
+        sums = [np.bincount(text, weights=w[flat], minlength=len(n)) for w in (c > 0, base, score)]
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": texts.column("n_tokens"),
             "n_known": (sums[0] + (ends > 0)).astype(np.int64), "train_tokens": np.full(len(n), int(n_tokens)),
             "base_score": sums[1] + np.log10((ends + 1) / (n_tokens + n_words + 1)),
-            "score": (sums[2] + np.log(end * CORPUS_WEIGHT / (n + CORPUS_WEIGHT))) / np.log(10)})
+            "score": (sums[2] + math.log(end)) / math.log(10)})
     return add
 
 
+def learned_lattice(words: DataFrame, weights: dict[str, float]) -> Lattice:
+    """Weights of the vocabulary's pieces from the distinct ``words`` of the training texts, with ``weights`` as prior."""
+    total, lattice = sum(weights.values()), Lattice(weights)
+    for _ in range(LEARNING_ROUNDS):
+        found = words.mapInPandas(_expected(lattice), "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        used = dict(map(tuple, found))
+        lattice = Lattice({piece: used.get(piece, 0.0) + PRIOR_USES * w / total for piece, w in weights.items()})
+    return lattice
+
+
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = None) -> DataFrame:
     """Log10 probability of every text under a model learned from those that are not held out.
 
@@ -280,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     the environment variable TOKENIZER_DIR is its default.  Returns one row per row:
     ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (add-one word model) and ``score``.  Null,
-    empty and blank texts have the end only.
+    empty and blank texts have the end only, and repeated rows and ids are scored each.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     chosen = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -291,17 +294,13 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     seen = words.agg(F.coalesce(F.sum("c"), F.lit(0)), *[F.count_if(F.expr(x)) for x in ("c > 0", "c = 1", "c = 2")]).first()
     ends = texts.where("not held_out").count()
 
-    weights = vocabulary_weights(path)
-    for _ in range(LEARNING_ROUNDS):
-        found = (words.where("c > 0").repartition(2 * partitions_of(docs.sparkSession)).mapInPandas(_expected(Lattice(weights)), "piece string, n double")
-                 .groupBy("piece").agg(F.sum("n").alias("n")).collect())
-        used = dict(map(tuple, found))
-        weights = {piece: used.get(piece, 0.0) + 0.01 for piece in weights}
-    scored = words.repartition(2 * partitions_of(docs.sparkSession), "word").mapInPandas(_word_scores(Lattice(weights)), "word string, c long, written double")
-    spare = (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
+    spread = 2 * partitions_of(docs.sparkSession)
+    lattice = learned_lattice(words.where("c > 0").repartition(spread), vocabulary_weights(path))
+    scored = words.repartition(spread, "word").mapInPandas(_word_scores(lattice), "word string, c long, written double")
     # Written out, so that the shuffle files of this join are gone before the texts are shuffled.
     returned = stored(listed.select("block", "place", "word").join(scored, "word").select(
         F.col("block").alias("of_block"), "place", "c", "written"), "returned-words")
+    spare = (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
     add = _sum_texts(float(seen[0] + ends), float(seen[1] + (ends > 0)), float(ends), spare)
     return texts.select("block", "doc_id", "held_out", "n_tokens", "places").groupBy("block").cogroup(
         returned.groupBy("of_block")).applyInArrow(

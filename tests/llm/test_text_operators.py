@@ -244,40 +244,66 @@ def test_lattice_scores(docs, rows):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+PIECES = {"▁": 2.0, "▁a": 3.0, "▁ab": 1.0, "a": 4.0, "b": 2.0, "ab": 1.5, "bab": 0.5, "<0xC3>": 0.2, Lattice.END: 3.0}
+
+
+def _cuts(lattice, text):
+    """Every way to cut a text into pieces, with its log probability; letters without a piece are written as bytes."""
+    if not text:
+        yield 0.0, Counter()
+    for size in range(1, len(text) + 1):
+        piece = text[:size]
+        if piece in lattice.score:
+            step, used = lattice.score[piece], Counter([piece])
+        elif size == 1:
+            codes = [f"<0x{b:02X}>" for b in piece.encode()]
+            step, used = sum(lattice.score.get(c, lattice.unseen) for c in codes), Counter(c for c in codes if c in lattice.score)
+        else:
+            continue
+        for rest, others in _cuts(lattice, text[size:]):
+            yield step + rest, used + others
+
+
+def _written(lattice, word):
+    """The word's probability over all cuts, and how often each piece is expected in it."""
+    found = [(np.exp(score), used) for score, used in _cuts(lattice, "▁" + word)]
+    total, uses = sum(p for p, _ in found), Counter({Lattice.END: 1})
+    for p, used in found:
+        for piece, n in used.items():
+            uses[piece] += n * p / total
+    return total * np.exp(lattice.score[Lattice.END]), uses
+
+
 def test_lattice_sums_over_all_segmentations():
-    """Compared with listing every way to cut a word; letters without a piece are written as bytes."""
-    weights = {"▁": 2.0, "▁a": 3.0, "▁ab": 1.0, "a": 4.0, "b": 2.0, "ab": 1.5, "bab": 0.5, "<0xC3>": 0.2, Lattice.END: 3.0}
-    lattice = Lattice(weights)
-
-    def cuts(text):
-        if not text:
-            yield 0.0, Counter()
-        for size in range(1, len(text) + 1):
-            piece = text[:size]
-            if piece in weights:
-                step, used = lattice.score[piece], Counter([piece])
-            elif size == 1:
-                codes = [f"<0x{b:02X}>" for b in piece.encode()]
-                step, used = sum(lattice.score.get(c, lattice.unseen) for c in codes), Counter(c for c in codes if c in weights)
-            else:
-                continue
-            for rest, others in cuts(text[size:]):
-                yield step + rest, used + others
-
-    words = ["a", "b", "abab", "babab", "aéb", "ab" * 5, "a\0", "é"]
-    uses = Counter()
+    lattice, words, uses = Lattice(PIECES), ["a", "b", "abab", "babab", "aéb", "ab" * 5, "a\0", "é"], Counter()
     for word, got in zip(words, lattice.log_probabilities(words), strict=True):
-        found = [(np.exp(score), used) for score, used in cuts("▁" + word)]
-        total = sum(p for p, _ in found)
-        assert got == pytest.approx(np.log(total) + lattice.score[Lattice.END])
-        for p, used in found:
-            for piece, n in used.items():
-                uses[piece] += n * p / total
-    uses[Lattice.END] = len(words)
-    assert lattice.expected_uses(words) == pytest.approx([uses[piece] for piece in weights])
+        probability, used = _written(lattice, word)
+        assert got == pytest.approx(np.log(probability))
+        uses.update(used)
+    assert lattice.expected_uses(words) == pytest.approx([uses[piece] for piece in PIECES])
     assert len(lattice.log_probabilities([])) == 0 and not lattice.expected_uses([]).any()
 
 
+def test_text_scores_are_sums_over_all_segmentations(spark, monkeypatch):
+    """Short texts, scored by listing every way to write them with the vocabulary's pieces and whole training words."""
+    monkeypatch.setattr(lattice_model, "vocabulary_weights", lambda path: PIECES)
+    monkeypatch.setattr(lattice_model, "PRIOR_USES", 5.0)
+    texts = {0: "ab ab A bab", 1: "é b ab", 2: "abab ab", 3: "", 4: None, 5: "ba\nb a a", 9: "bab bab ba é"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, "unused"))
+    words = {i: (t or "").lower().split() for i, t in texts.items()}
+    learned = Counter(w for i, own in words.items() if i % 7 != 2 for w in own)
+    ends, total = 5, 5 + sum(learned.values())
+    once, twice = (sum(n == k for n in learned.values()) for k in (1, 2))
+    spare, uses = (once + 1) / (once + 2 * twice + 2), Counter()
+    for word in learned:
+        uses.update(_written(Lattice(PIECES), word)[1])
+    lattice = Lattice({piece: uses[piece] + 5 * w / sum(PIECES.values()) for piece, w in PIECES.items()})
+    for i, own in words.items():
+        chances = [max(learned[w] - spare, 0) / total + spare * len(learned) / total * _written(lattice, w)[0] for w in own]
+        assert got[i].score == pytest.approx(np.log10([*chances, ends / total]).sum())
+
+
 @pytest.mark.parametrize("step", [lattice_model.BLOCK_CHARACTERS, 50, 7])
 def test_long_words_and_pieces_are_scored_whole(monkeypatch, step):
     """Long words may take several steps; the sums go on across them, and so do pieces."""
