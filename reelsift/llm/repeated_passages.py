@@ -352,8 +352,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     and ``kept``, the remaining bytes.  What goes is judged on the texts as they are given.
     """
     spark = docs.sparkSession
-    buckets = partitions_of(spark)
-    blocks = max(buckets, docs.rdd.getNumPartitions())
+    # The scan's splits follow the size of the input, so neither blocks nor buckets grow with it.
+    blocks = buckets = max(partitions_of(spark), docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     largest, packed = LARGEST_ANCHOR, "block long, keys binary, large binary"
