@@ -213,3 +213,21 @@ def test_weekly_charts_with_late_and_repeated_rows(spark, scratch_dir):
             for i, (n, film) in enumerate(sorted((-len(users), film) for film, users in films.items())[:10], 1)}
     got = film_charts.current_film_charts(spark, target).collect()
     assert {(r.week_start, r["rank"]): (r.movieId, r.raters) for r in got} == want and len(got) == len(want)
+
+
+def test_stream_state_stays_off_the_heap(spark, scratch_dir):
+    """Whatever store the session has set: the state grows with all raters of all weeks."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    heap_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.createDataFrame([(1, 2, 3.0, 4), (2, 2, 3.0, 4)], f"{RATINGS}, timestamp long").write.parquet(f"{scratch_dir}/in")
+    spark.conf.set(key, heap_store)
+    try:
+        for name, start in (("charts", film_charts.start_film_charts), ("counts", rs.start_rating_counts)):
+            start(rs.ratings_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-progress").awaitTermination()
+            kinds = {os.path.splitext(f)[1] for _, _, files in os.walk(f"{scratch_dir}/{name}-progress/state/0") for f in files}
+            assert ".zip" in kinds and ".delta" not in kinds
+        assert spark.conf.get(key) == heap_store
+    finally:
+        spark.conf.set(key, before)
+    assert [(r.movieId, r.raters) for r in film_charts.current_film_charts(spark, f"{scratch_dir}/charts").collect()] == [(2, 2)]
