@@ -231,3 +231,14 @@ def test_stream_state_stays_off_the_heap(spark, scratch_dir):
     finally:
         spark.conf.set(key, before)
     assert [(r.movieId, r.raters) for r in film_charts.current_film_charts(spark, f"{scratch_dir}/charts").collect()] == [(2, 2)]
+
+
+def test_blocks_of_films_hand_on_only_the_best():
+    """Two blocks of 60 films that all share a rater hand on 3 rows per film, not one per pair."""
+    user, film = np.full(60, 7), np.arange(60)
+    row = lambda block: {"low": 0, "high": 1, "part": 0, "block": block, "users": user.tobytes(),
+                         "films": (film + 100 * block).tobytes(), "ratings": np.full(60, 2.5).tobytes()}
+    batch = pa.RecordBatch.from_pylist([row(0), row(1)])
+    found = pa.Table.from_batches(film_similarity._best(3, 1000)(iter([batch])))
+    assert found.num_rows == 2 * 60 * 3
+    assert set(found.column("similar_movie_id").to_pylist()) == {0, 1, 2, 100, 101, 102}
