@@ -17,6 +17,9 @@ of a passage that a third of all documents share costs one stretch for each bloc
 edges stretches reach into each document's own text and all differ.  Anchors with more than
 ``LARGEST_ANCHOR`` stretches are therefore divided: each of their windows meets its equals
 by its own hash, so no task gets all stretches of such an anchor.
+
+Texts and stretches are compressed before they travel, as together they take more disk than
+anything else here.  Stretches that are the same wherever their anchor stands need no sorting.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ _SPREAD = LENGTH - GRAM + 1  # grams in a window, and so windows of one stretch
 _SORTED_BYTES = 1 << 21
 #: Anchors with more distinct stretches are divided into their windows.
 LARGEST_ANCHOR = 1 << 14
+#: Bytes of text that a task deals to blocks at a time: enough to compress well.
+_DEALT_BYTES = 1 << 24
+_ZSTD = pa.Codec("zstd")
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +88,49 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield first, last, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
 
 
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block, compressed, from a few batches at a time."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        kept.append(batch)
+        if sum(b.nbytes for b in kept) >= _DEALT_BYTES:
+            yield _by_block(kept)
+            kept = []
+    if kept:
+        yield _by_block(kept)
+
+
+def _by_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    block = table.column("block").to_numpy()
+    order = np.argsort(block, kind="stable")
+    present, cuts = np.unique(block[order], return_index=True)
+    pieces = []
+    for rows in np.split(order, cuts[1:]) if len(present) else []:
+        piece = pa.BufferOutputStream()
+        with pa.ipc.new_stream(piece, table.schema, options=pa.ipc.IpcWriteOptions(compression=_ZSTD)) as out:
+            out.write_table(table.take(pa.array(rows)))
+        pieces.append(piece.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int64()), pa.array(pieces, pa.binary())], ["block", "rows"])
+
+
+def _rows(dealt: pa.Table) -> pa.Table:
+    """The rows of one block again."""
+    return pa.concat_tables([pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in dealt.column("rows").combine_chunks()])
+
+
+def _compressed(table: pa.Table, *columns: str) -> pa.Table:
+    """The table with the values of binary columns compressed, each behind its length."""
+    for name in columns:
+        values = [len(x).to_bytes(8, "little") + _ZSTD.compress(x, asbytes=True) for x in table.column(name).to_pylist()]
+        table = table.set_column(table.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+    return table
+
+
+def _expanded(value: bytes) -> bytes:
+    return _ZSTD.decompress(memoryview(value)[8:], int.from_bytes(value[:8], "little"), asbytes=True)
+
+
 def _anchors(buckets: int) -> Callable:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors of each block of documents, packed by bucket; the lowest bit tells that two documents have it.
@@ -168,6 +217,7 @@ def _gathered(buckets: int) -> Callable:
         content, owner, key, size, string = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.lexsort((owner, content))
         order = order[np.concatenate([[True], content[order][1:] != content[order][:-1]])] if len(order) else order
+        order = order[np.argsort(owner[order], kind="stable")]  # neighbours alike compress better
         bucket = _bucket(key[order], buckets)
         order = order[np.argsort(bucket, kind="stable")]
         bucket = np.sort(bucket)
@@ -176,12 +226,23 @@ def _gathered(buckets: int) -> Callable:
         pack = lambda x, kind: pa.array([x[o].astype(kind).tobytes() for _, o in rows], pa.binary())
         return pa.table([
             pa.array([b for b, _ in rows], pa.int64()), pa.array([texts.column("block")[0].as_py()] * len(rows), pa.int64()),
-            pack(content, np.uint64), pack(owner, np.int64), pack(key, np.uint64), pack(size, np.uint8),
+            pack(owner, np.int64), pack(key, np.uint32), pack(size, np.uint8),
             pa.array([b"".join(string[o]) for _, o in rows], pa.binary())], schema=_STRETCHES)
     return gathered
 
 
-_STRETCHES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("content", "owner", "anchor", "size", "strings")]])
+#: Half of an anchor's hash is enough here: strings of two anchors may be sorted together.
+_STRETCHES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("owner", "anchor", "size", "strings")]])
+
+
+def _contents(text: np.ndarray, begins: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that make up ``text``."""
+    found = [np.zeros(0, np.uint64)]
+    for first, last in slices(np.append(begins, len(text))):
+        start, end = begins[first], begins[last - 1] + size[last - 1]
+        own = begins[first:last] - start
+        found.append(word_hashes(text[start:end], own, own + size[first:last], EXACT_VALUE))
+    return np.concatenate(found)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -259,17 +320,26 @@ def _first_owners(text: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.n
 
 def _seen_earlier(table: pa.Table) -> pa.Table:
     """For each stretch of each block, the windows that an earlier document has, as bits."""
-    content, row = _numbers(table.column("content"), np.uint64)
-    owner, anchor, size = (_numbers(table.column(c), k)[0] for c, k in (("owner", np.int64), ("anchor", np.uint64), ("size", np.uint8)))
-    text = np.frombuffer(b"".join(table.column("strings").to_pylist()), np.uint8)
+    size, row = _numbers(table.column("size"), np.uint8)
+    anchor = _numbers(table.column("anchor"), np.uint32)[0]
+    owner = np.frombuffer(b"".join(map(_expanded, table.column("owner").to_pylist())), np.int64)
+    text = np.frombuffer(b"".join(map(_expanded, table.column("strings").to_pylist())), np.uint8)
     size = size.astype(np.int64)
     begins = np.cumsum(size) - size
+    content = _contents(text, begins, size)
     order = np.lexsort((owner, content, anchor))
     seen = np.zeros(len(order), np.uint64)
     new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
     one = order[new]  # one of each equal stretch, that of the smallest owner
     member = np.cumsum(new) - 1
-    edges = np.flatnonzero(np.concatenate([[True], anchor[one][1:] != anchor[one][:-1]]))
+    edges = np.concatenate([[True], anchor[one][1:] != anchor[one][:-1]])
+    # Where an anchor has one string only, all of it was seen in the first document that has it.
+    alone = edges & np.append(edges[1:], True)
+    same = alone[member]
+    seen[order[same & (owner[order] > owner[one][member])]] = np.uint64(0xFFFFFFFFFFFFFFFF)
+    order, one = order[~same], one[~alone]
+    member = (np.cumsum(~alone) - 1)[member[~same]]
+    edges = np.flatnonzero(edges[~alone])
     total = np.cumsum(size[one])
     first = 0
     while first < len(one):
@@ -356,17 +426,20 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = buckets = max(partitions_of(spark), docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    dealt = texts.mapInArrow(_dealt, "block long, rows binary").groupBy("block")
+    gathered = _gathered(buckets)
     largest, packed = LARGEST_ANCHOR, "block long, keys binary, large binary"
     anchors = texts.select("text", "block").mapInArrow(_anchors(buckets), "bucket long, blocks binary, keys binary, stretches binary")
     shared = stored(anchors.groupBy("bucket").applyInArrow(lambda table: _shared(table, largest), packed), "shared-anchors")
-    stretches = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _gathered(buckets), "bucket long, block long, content binary, owner binary, anchor binary, size binary, strings binary")
+    stretches = dealt.cogroup(shared.groupBy("block")).applyInArrow(
+        lambda rows, anchors: _compressed(gathered(_rows(rows), anchors), "owner", "strings"),
+        "bucket long, block long, owner binary, anchor binary, size binary, strings binary")
     answers = stored(stretches.groupBy("bucket").applyInArrow(_seen_earlier, "block long, content binary, seen binary"), "earlier-passages")
     none = F.lit(b"")
     answers = answers.withColumn("large", none).unionByName(
         shared.where("length(large) > 0").select("block", none.alias("content"), none.alias("seen"), "large"))
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda rows, answers: _cleaned(_rows(rows), answers), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:

@@ -143,6 +143,21 @@ def test_the_edges_of_a_common_passage_are_spread_over_buckets():
     assert largest_part(10**9) > 0.3 and largest_part(100) < 0.1
 
 
+def test_passages_travel_compressed():
+    """Made-up texts of random words: what goes to the blocks and from there to the buckets is far smaller than the text."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(400)]
+    passages = [" ".join(rng.choices(words, k=60)) for _ in range(40)]
+    texts = pa.table({"doc_id": range(400), "text": [" ".join(rng.choices(passages, k=4)) for _ in range(400)], "block": [i % 4 for i in range(400)]})
+    dealt = list(repeated_passages._dealt(texts.to_batches()))
+    assert sum(b.nbytes for b in dealt) < 0.5 * texts.nbytes
+    block = repeated_passages._rows(pa.Table.from_batches(dealt).slice(1, 1))
+    assert block.to_pylist() == [r for r in texts.to_pylist() if r["block"] == 1]
+    shared = repeated_passages._shared(pa.Table.from_batches(repeated_passages._anchors(8)(texts.to_batches())), 10**9)
+    stretches = repeated_passages._gathered(8)(block, shared)
+    assert repeated_passages._compressed(stretches, "owner", "strings").nbytes < 0.5 * stretches.nbytes
+
+
 @pytest.mark.parametrize("letters", [1, 2, 40])
 def test_suffix_order(letters):
     text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
