@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.components import connected_components
 from reelsift.plans import change_history as changes
-from reelsift.plans import film_similarity
+from reelsift.plans import fair_scores, film_similarity
 from reelsift.plans.fair_scores import fair_film_scores
 from reelsift.plans.revenue import estimate_missing_revenue
 from reelsift.queries import infobox, movies
@@ -74,6 +74,22 @@ def test_fair_scores_solve_the_least_squares(spark, rated):
         assert got[f].score == pytest.approx(mean + quality, abs=1e-4)
 
 
+def test_fair_scores_pass_on_films_of_rater_groups(spark, rated, monkeypatch):
+    """What each round passes on has a row for each film of each group of raters, not for each rating."""
+    tables = {}
+
+    def recorded(df, purpose, written=fair_scores.written):
+        tables[purpose] = written(df, purpose)
+        return tables[purpose]
+
+    whole = {r.movieId: r.score for r in fair_film_scores(spark.createDataFrame(rated, RATINGS)).collect()}
+    monkeypatch.setattr(fair_scores, "GROUP_RATINGS", 150)
+    monkeypatch.setattr(fair_scores, "written", recorded)
+    parts = {r.movieId: r.score for r in fair_film_scores(spark.createDataFrame(rated, RATINGS)).collect()}
+    assert parts == pytest.approx(whole, abs=1e-4)
+    assert 1 < tables["rater-groups"].count() and tables["films-of-groups"].count() < tables["usable-ratings"].count() / 2
+
+
 def test_no_ratings_and_equal_ratings(spark):
     nothing = spark.createDataFrame([], RATINGS)
     assert fair_film_scores(nothing).count() == film_similarity.similar_films(nothing).count() == 0
