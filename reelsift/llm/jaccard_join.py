@@ -11,7 +11,8 @@ similarity t, then, with all sets sorted alike, they share one of the first
 3. The members of all groups that hold a prefix shingle meet under the smallest group
    holding it.  A pair of members there is dropped if sizes or parity sketches rule it
    out; this never drops a similar pair.
-4. The full shingle sets of the members that remain are compared exactly.
+4. The full shingle sets of the members that remain are compared exactly.  Near copies share
+   many shingles, so the same members often remain of several meetings; these count once.
 
 A meeting of more than ``BLOCK`` members is split into blocks, and each pair of blocks
 is a unit of work of its own, so no task holds an unbounded group.
@@ -29,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.byte_words import distinct, shingles
+from reelsift.llm.byte_words import distinct, mix, shingles
 from reelsift.llm.components import Forest, components
 from reelsift.llm.stored import stored
 from reelsift.llm.units import by_unit, whole_units, work_units
@@ -160,12 +161,18 @@ def _close_pairs(unit: np.ndarray, size: np.ndarray, sketch: list[bytes], percen
 
 def _near_some(percent: int) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The members of each unit that may be similar to another; units left with the same members get the same number."""
         for table in whole_units(batches):
             near = np.zeros(table.num_rows, dtype=bool)
             sketch = table.column("sketch").to_pylist()
             for a, b in _close_pairs(table.column("unit").to_numpy(), table.column("n_shingles").to_numpy(), sketch, percent):
                 near[a] = near[b] = True
-            yield from table.filter(pa.array(near)).select(["unit", "doc_id"]).to_batches()
+            unit, ids = table.column("unit").to_numpy()[near], table.column("doc_id").to_numpy()[near]
+            if len(unit):
+                starts = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
+                members = np.add.reduceat(mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1)), starts)
+                unit = np.repeat(members.view(np.int64), np.diff(np.append(starts, len(unit))))
+            yield pa.RecordBatch.from_arrays([pa.array(unit, pa.int64()), pa.array(ids, pa.int64())], ["unit", "doc_id"])
     return keep
 
 
@@ -235,9 +242,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     classes = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.first("prefix_key").alias("prefix_key")), "classes")
     groups = classes.groupBy("prefix_key").agg(F.min("class_id").alias("group_id"), F.count("*").alias("members"))
-    held = signed.select(F.col("doc_id").alias("group_id"), "n_shingles", "prefix").join(groups, "group_id")
+    held = stored(signed.select(F.col("doc_id").alias("group_id"), "n_shingles", "prefix").join(groups.drop("prefix_key"), "group_id"), "prefixes")
     postings = held.select("group_id", "members", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
+    shared = stored(postings.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle"), "shared-shingles")
     shared = stored(postings.join(shared, "shingle").select("*", F.explode(size_bands(F.col("n_shingles"), percent)).alias("band")), "postings")
     hosts = shared.groupBy("shingle", "band").agg(F.min("group_id").alias("host"), F.sum("members").alias("n")).where("n > 1").drop("n")
     pairs = shared.join(hosts, ["shingle", "band"]).select(F.xxhash64("host", "band").alias("host"), "group_id").distinct()
@@ -245,7 +252,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     meetings = stored(pairs.join(members, "group_id").select("host", "doc_id"), "meetings")
     units = work_units(meetings, "host", "doc_id", BLOCK).select("unit", "doc_id")
     sized = signed.select("doc_id", "n_shingles", "sketch")
-    near = stored(by_unit(units.join(sized, "doc_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, doc_id long"), "near")
+    near = stored(by_unit(units.join(sized, "doc_id"), "n_shingles").mapInArrow(_near_some(percent), "unit long, doc_id long").distinct(), "near")
 
     wanted = spark.sparkContext.broadcast(_slots_of(near))
     sets = docs.withColumn("slot", _slot()).mapInArrow(_unit_shingles(width, wanted), "doc_id long, shingles binary")

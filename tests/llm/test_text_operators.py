@@ -102,6 +102,15 @@ def test_members_of_one_group_are_compared_in_bounded_units(spark, monkeypatch):
     assert len(sizes) == 2 and max(sizes) <= 4 * 32
 
 
+def test_members_that_meet_often_are_compared_once():
+    """Made-up sets: one pair remains of three meetings, and in one of them beside another pair."""
+    sketch = {i: jaccard_join.parity_sketch(np.arange(300, dtype=np.uint64) + np.uint64(1000 * (i // 2))) for i in range(4)}
+    meetings = [(5, 0), (5, 1), (6, 0), (6, 1), (6, 2), (7, 0), (7, 1), (7, 2), (7, 3)]
+    batch = pa.RecordBatch.from_pylist([{"unit": u, "doc_id": i, "n_shingles": 300, "sketch": sketch[i]} for u, i in meetings])
+    rows = [(r["unit"], r["doc_id"]) for b in jaccard_join._near_some(90)(iter([batch])) for r in b.to_pylist()]
+    assert [i for _, i in rows] == [0, 1, 0, 1, 0, 1, 2, 3] and len(set(rows)) == 6
+
+
 def test_a_text_is_linked_to_any_member_of_a_group(spark):
     """Made-up texts: the first two share size and prefix but little else, and the third is close to the second only."""
     words = sorted((f"w{i}" for i in range(200)), key=lambda w: next(shingles(pa.array([w]), 1))[0])
